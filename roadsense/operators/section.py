@@ -95,7 +95,7 @@ def _zone_visit_rows(reports: DataFrame, zones: Sequence[Zone],
                      order: Sequence[str]) -> DataFrame:
     """Inside reports, one row per (report, zone), each with its visit number."""
     keys = list(TRAJECTORY_KEY)
-    base = reports.select(*dict.fromkeys([*keys, "time", "seq", "seg", "pos"]))
+    base = reports.select(*dict.fromkeys([*keys, *order, "time", "seg", "pos"]))
     seq = keyed_history(base, keys, order, ["time", "seg"], depth=1)
 
     z_all = _zone_array(zones)
@@ -113,10 +113,6 @@ def _zone_visit_rows(reports: DataFrame, zones: Sequence[Zone],
         "visit_no", F.col("visit_no").cast("long"))
 
 
-def _point(*cols: str) -> Column:
-    return F.struct(*[F.col(c) for c in cols])
-
-
 def zone_visit_summary(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZONE,),
                        order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """One row per visit of every zone, with its entry and exit.
@@ -127,33 +123,44 @@ def zone_visit_summary(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZON
     later report on the opposite boundary).
     """
     rows = _zone_visit_rows(reports, zones, order)
-    lo, hi, seg = F.col("z.lo"), F.col("z.hi"), F.col("seg")
-    point = _point("time", "pos", "rank")
+    lo, hi, seg, rank = F.col("z.lo"), F.col("z.hi"), F.col("seg"), F.col("rank")
+    on_boundary = (seg == lo) | (seg == hi)
 
-    def first_where(cond: Column, value: Column) -> Column:
-        return F.min_by(F.when(cond, value), F.when(cond, F.col("rank")))
+    # Plain-typed aggregates only, so partial aggregation stays hash based.
+    def first_where(cond: Column, value: str) -> Column:
+        return F.min_by(F.when(cond, F.col(value)), F.when(cond, rank))
 
-    def last_where(cond: Column, value: Column) -> Column:
-        return F.max_by(F.when(cond, value), F.when(cond, F.col("rank")))
+    def last_where(cond: Column, value: str) -> Column:
+        return F.max_by(F.when(cond, F.col(value)), F.when(cond, rank))
 
     keys = ["zone_id", *TRAJECTORY_KEY, "visit_no"]
     visits = rows.groupBy(*keys).agg(
         F.min_by("time", "rank").alias("start_time"),
         F.max_by("time", "rank").alias("end_time"),
         F.count(F.lit(1)).alias("n_reports"),
-        first_where((seg == lo) | (seg == hi), F.struct(seg.alias("seg"), point.alias("p")))
-        .alias("_entry"),
-        last_where(seg == lo, point).alias("_last_lo"),
-        last_where(seg == hi, point).alias("_last_hi"),
-        F.max("z.lo").alias("_lo"),
-        F.max("z.limit").alias("limit"))
-    entry = F.col("_entry.p")
-    opposite = F.when(F.col("_entry.seg") == F.col("_lo"), F.col("_last_hi")).otherwise(
-        F.col("_last_lo"))
-    exit_ = F.when(opposite["rank"] > entry["rank"], opposite)
-    return visits.select(*keys, "start_time", "end_time", "n_reports",
-                         F.col("_entry.seg").alias("entry_seg"),
-                         entry.alias("entry"), exit_.alias("exit"), "limit")
+        first_where(on_boundary, "seg").alias("entry_seg"),
+        first_where(on_boundary, "time").alias("_e_time"),
+        first_where(on_boundary, "pos").alias("_e_pos"),
+        F.min(F.when(on_boundary, rank)).alias("_e_rank"),
+        last_where(seg == lo, "time").alias("_lo_time"),
+        last_where(seg == lo, "pos").alias("_lo_pos"),
+        F.max(F.when(seg == lo, rank)).alias("_lo_rank"),
+        last_where(seg == hi, "time").alias("_hi_time"),
+        last_where(seg == hi, "pos").alias("_hi_pos"),
+        F.max(F.when(seg == hi, rank)).alias("_hi_rank"),
+        F.max(lo).alias("_lo"),
+        F.max(F.col("z.limit")).alias("limit"))
+    entry = F.struct(F.col("_e_time").alias("time"), F.col("_e_pos").alias("pos"),
+                     F.col("_e_rank").alias("rank"))
+    from_lo = F.col("entry_seg") == F.col("_lo")
+    opposite = F.struct(
+        F.when(from_lo, F.col("_hi_time")).otherwise(F.col("_lo_time")).alias("time"),
+        F.when(from_lo, F.col("_hi_pos")).otherwise(F.col("_lo_pos")).alias("pos"),
+        F.when(from_lo, F.col("_hi_rank")).otherwise(F.col("_lo_rank")).alias("rank"))
+    exit_ = F.when(opposite["rank"] > F.col("_e_rank"), opposite)
+    return visits.select(*keys, "start_time", "end_time", "n_reports", "entry_seg",
+                         F.when(F.col("entry_seg").isNotNull(), entry).alias("entry"),
+                         exit_.alias("exit"), "limit")
 
 
 def zone_visits(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZONE,),

@@ -21,6 +21,13 @@ Here a key's sequence is cut into *chunks* instead:
    carries it forward, and an equi-join on ``(key, _chunk)`` attaches it to
    the rows, which are already partitioned on exactly those columns.
 
+The windowed rows are checkpointed to the session's checkpoint folder before
+the summary is taken, so the scan and both shuffles run once: the summary and
+the rows read the same materialised partitions, and the checkpoint keeps
+their hash partitioning on ``(key, _chunk)``, so attaching the summary moves
+only the summary.  The checkpoint also cuts the lineage, so a lost executor
+costs a re-read, not a re-sort.
+
 The results are exact: ranks, previous rows and running totals equal those of
 a single ordered pass over the key.
 """
@@ -28,11 +35,13 @@ a single ordered pass over the key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadsense.functions.columns import last_n
+from roadsense.session import checkpoint_root
 
 CHUNK = "_chunk"
 
@@ -43,6 +52,30 @@ def _n_parts(df: DataFrame, parts: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def _adaptive_off(spark):
+    key = "spark.sql.adaptive.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def _checkpoint_keeping_partitioning(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the session's checkpoint folder.
+
+    A checkpoint records the plan's output partitioning only when the plan
+    is not adaptive, so adaptive execution is paused for this one job.  Its
+    exchanges have fixed partition counts, which adaptive execution would
+    keep anyway.
+    """
+    checkpoint_root(df.sparkSession)
+    with _adaptive_off(df.sparkSession):
+        return df.checkpoint(eager=True)
+
+
 def _by_key(keys: Sequence[str]):
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
 
@@ -55,6 +88,15 @@ def range_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str],
               .withColumn(CHUNK, F.spark_partition_id()))
 
 
+def chunked_checkpoint(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       parts: int | None = None) -> DataFrame:
+    """Range chunks of ``df``, hash-partitioned on ``(keys, _chunk)`` and
+    checkpointed, ready for :func:`running`."""
+    n = _n_parts(df, parts)
+    chunked = range_chunks(df, keys, order, n).repartition(n, *keys, CHUNK)
+    return _checkpoint_keeping_partitioning(chunked)
+
+
 def keyed_history(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   cols: Sequence[str], depth: int = 1,
                   parts: int | None = None) -> DataFrame:
@@ -69,12 +111,16 @@ def keyed_history(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``order`` must make rows distinct within a key, except for rows that are
     exact copies, whose relative order cannot matter.
     """
-    chunked = range_chunks(df, keys, order, parts)
+    n = _n_parts(df, parts)
+    # An explicit hash exchange with a fixed count, so the checkpoint below
+    # records the partitioning and later steps on (key, _chunk) reuse it.
+    chunked = range_chunks(df, keys, order, n).repartition(n, *keys, CHUNK)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     item = F.struct(*[F.col(c) for c in cols])
     local = (chunked
              .withColumn("_lrn", F.row_number().over(w))
              .withColumn("_lhist", F.collect_list(item).over(w.rowsBetween(-depth, -1))))
+    local = _checkpoint_keeping_partitioning(local)
 
     # Per chunk: its row count and its last `depth` rows.
     tail = last_n(F.concat(F.col("_lhist"), F.array(item)), depth)

@@ -26,7 +26,7 @@ def vehicle_trajectories(reports: DataFrame, keys: Sequence[str] = TRAJECTORY_KE
     Columns: the key, ``n`` (1-based rank), ``time, seq, seg, pos`` and
     ``prev_time, prev_seg, prev_pos`` (null for the first report).
     """
-    cols = list(dict.fromkeys([*keys, "time", "seq", "seg", "pos"]))
+    cols = list(dict.fromkeys([*keys, *order, "time", "seq", "seg", "pos"]))
     h = keyed_history(reports.select(*cols), keys, order, ["time", "seg", "pos"], depth=1)
     return h.select(*keys, F.col("rank").alias("n"), "time", "seq", "seg", "pos",
                     previous("time").alias("prev_time"),
@@ -44,7 +44,7 @@ def last_n_reports(reports: DataFrame, n: int = 4, keys: Sequence[str] = STOP_KE
     """
     if n < 2:
         raise ValueError("a window needs at least two reports")
-    cols = list(dict.fromkeys([*keys, "time", "seq", "pos"]))
+    cols = list(dict.fromkeys([*keys, *order, "time", "pos"]))
     h = keyed_history(reports.select(*cols), keys, order, ["time", "pos"], depth=n - 1)
     positions = F.concat(F.transform("history", lambda r: r["pos"]), F.array(F.col("pos")))
     return h.select(
