@@ -71,7 +71,8 @@ def zones_from_table(zones: DataFrame, max_zones: int = MAX_ZONES) -> list[Zone]
                  xway=None if r.xway is None else int(r.xway)) for r in rows]
 
 
-def _zone_array(zones: Sequence[Zone]) -> Column:
+def zone_array(zones: Sequence[Zone]) -> Column:
+    """The zones as an array of structs ``(zone_id, xway, lo, hi, limit, gap)``."""
     def lit(v, t):
         return F.lit(None).cast(t) if v is None else F.lit(v).cast(t)
     return F.array(*[F.struct(lit(z.zone_id, "long").alias("zone_id"),
@@ -98,7 +99,7 @@ def _zone_visit_rows(reports: DataFrame, zones: Sequence[Zone],
     base = reports.select(*dict.fromkeys([*keys, *order, "time", "seg", "pos"]))
     seq = keyed_history(base, keys, order, ["time", "seg"], depth=1)
 
-    z_all = _zone_array(zones)
+    z_all = zone_array(zones)
     seg, xway = F.col("seg"), F.col("xway")
     matching = F.filter(z_all, lambda z: (z["xway"].isNull() | (z["xway"] == xway))
                         & (z["lo"] <= seg) & (seg <= z["hi"]))
