@@ -103,10 +103,11 @@ def keyed_history(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Number each row within its key and attach the rows just before it.
 
     Adds ``rank`` (1-based position of the row in its key when ordered by
-    ``order``) and ``history``, an array of up to ``depth`` structs of
-    ``cols`` holding the rows ranked ``rank - depth`` .. ``rank - 1``, oldest
-    first.  The ``_chunk`` column is kept so that later steps can reuse the
-    partitioning (see :func:`running`).
+    ``order``) and, for ``k`` in ``1..depth`` and each column ``c`` of
+    ``cols``, a column ``_p<k>_<c>`` holding ``c`` of the row ranked
+    ``rank - k`` (null when there is none); read them with
+    :func:`previous`.  The ``_chunk`` column is kept so that later steps can
+    reuse the partitioning (see :func:`running`).
 
     ``order`` must make rows distinct within a key, except for rows that are
     exact copies, whose relative order cannot matter.
@@ -116,36 +117,46 @@ def keyed_history(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     # records the partitioning and later steps on (key, _chunk) reuse it.
     chunked = range_chunks(df, keys, order, n).repartition(n, *keys, CHUNK)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
-    item = F.struct(*[F.col(c) for c in cols])
-    local = (chunked
-             .withColumn("_lrn", F.row_number().over(w))
-             .withColumn("_lhist", F.collect_list(item).over(w.rowsBetween(-depth, -1))))
+    local = chunked.withColumn("_lrn", F.row_number().over(w))
+    for k in range(1, depth + 1):
+        for c in cols:
+            local = local.withColumn(f"_l{k}_{c}", F.lag(c, k).over(w))
     local = _checkpoint_keeping_partitioning(local)
 
-    # Per chunk: its row count and its last `depth` rows.
-    tail = last_n(F.concat(F.col("_lhist"), F.array(item)), depth)
-    summary = (local.groupBy(*keys, CHUNK)
-               .agg(F.count(F.lit(1)).alias("_cnt"),
-                    F.max_by(tail, F.col("_lrn")).alias("_tail")))
+    # Per chunk: its row count and its last `depth` rows, newest first.  The
+    # last row of a chunk carries them as itself and its own lags.
+    def row_at(k):
+        return F.struct(*[(F.col(c) if k == 0 else F.col(f"_l{k}_{c}")).alias(c) for c in cols])
+    last = [F.max_by(row_at(k), F.col("_lrn")).alias(f"_t{k}") for k in range(depth)]
+    summary = local.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_cnt"), *last)
+    tail = F.slice(F.array(*[F.col(f"_t{k}") for k in range(depth)]), 1,
+                   F.least(F.col("_cnt"), F.lit(depth)).cast("int"))
     ws = _by_key(keys).orderBy(CHUNK)
     summary = summary.select(
         *keys, CHUNK,
         F.coalesce(F.sum("_cnt").over(ws.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).cast("long").alias("_off"),
-        # Every chunk holds at least one row, so `depth` chunks back suffice.
-        last_n(F.flatten(F.collect_list("_tail").over(ws.rowsBetween(-depth, -1))),
-               depth).alias("_carry"))
+        # Every chunk holds at least one row, so `depth` chunks back suffice;
+        # the carry lists the rows before the chunk, newest first.
+        F.slice(F.flatten(F.reverse(F.collect_list(tail).over(ws.rowsBetween(-depth, -1)))),
+                1, depth).alias("_carry"))
 
     joined = local.join(summary, [*keys, CHUNK], "inner")
-    return (joined
-            .withColumn("rank", F.col("_off") + F.col("_lrn"))
-            .withColumn("history", last_n(F.concat(F.col("_carry"), F.col("_lhist")), depth))
-            .drop("_lrn", "_lhist", "_off", "_carry"))
-
-
-def previous(field: str) -> Column:
-    """The given field of the row just before, from ``history``; null for the first row."""
-    return F.try_element_at(F.col("history"), F.lit(-1))[field]
+    out = joined.withColumn("rank", F.col("_off") + F.col("_lrn"))
+    for k in range(1, depth + 1):
+        # The k-th row back lies in an earlier chunk when k >= the local rank.
+        carried = F.try_element_at(F.col("_carry"), F.lit(k + 1) - F.col("_lrn").cast("int"))
+        for c in cols:
+            out = out.withColumn(f"_p{k}_{c}", F.when(F.col("_lrn") > k, F.col(f"_l{k}_{c}"))
+                                 .otherwise(carried[c]))
+    drop = ["_lrn", "_off", "_carry"] + [f"_l{k}_{c}" for k in range(1, depth + 1) for c in cols]
+    return out.drop(*drop)
+
+
+def previous(field: str, k: int = 1) -> Column:
+    """``field`` of the row ``k`` places before, from :func:`keyed_history`;
+    null when there is none."""
+    return F.col(f"_p{k}_{field}")
 
 
 _RUNNING = {

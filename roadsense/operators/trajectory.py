@@ -46,10 +46,11 @@ def last_n_reports(reports: DataFrame, n: int = 4, keys: Sequence[str] = STOP_KE
         raise ValueError("a window needs at least two reports")
     cols = list(dict.fromkeys([*keys, *order, "time", "pos"]))
     h = keyed_history(reports.select(*cols), keys, order, ["time", "pos"], depth=n - 1)
-    positions = F.concat(F.transform("history", lambda r: r["pos"]), F.array(F.col("pos")))
+    back = range(n - 1, 0, -1)
+    positions = [previous("pos", k) for k in back] + [F.col("pos")]
     return h.select(
         *keys, "rank", "time",
-        F.coalesce(F.try_element_at("history", F.lit(1))["time"], F.col("time")).alias("first_time"),
-        (F.size("history") + 1).alias("n_in_window"),
-        F.array_min(positions).alias("min_pos"),
-        F.array_max(positions).alias("max_pos"))
+        F.coalesce(*[previous("time", k) for k in back], F.col("time")).alias("first_time"),
+        F.least(F.col("rank"), F.lit(n)).cast("int").alias("n_in_window"),
+        F.least(*positions).alias("min_pos"),
+        F.greatest(*positions).alias("max_pos"))

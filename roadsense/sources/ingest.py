@@ -26,36 +26,34 @@ _FIELD_PAD = r"^[ \t]+|[ \t]+$"
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
-def _field(fields: Column, i: int) -> Column:
-    return F.regexp_replace(F.try_element_at(fields, F.lit(i + 1)), _FIELD_PAD, "")
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the verdict and the typed fields to each line.
 
     Adds ``reason`` (null for a valid line, else ``blank``,
     ``too_few_fields`` or ``bad_field``), ``bad_field`` (0-based index of the
     first bad field, for ``bad_field`` only), ``valid`` and the eight report
-    columns (null unless the line is valid).
+    columns (null unless the line is valid).  Each line is trimmed and split
+    once; the fields are checked as one array.
     """
-    trimmed = F.regexp_replace(F.col("value"), _LINE_PAD, "")
-    # At most nine parts: the eight fields and whatever follows them.
-    with_fields = lines.withColumn("_fields", F.split(trimmed, ",", 9)).withColumn(
-        "_blank", trimmed == F.lit(""))
-    parsed = [_field(F.col("_fields"), i) for i in range(len(REPORT_COLUMNS))]
-    bad = F.array(*[~(f.rlike(_INTEGER) & f.try_cast("int").isNotNull()) for f in parsed])
-    first_bad = F.array_position(bad, F.lit(True))
-    reason = (F.when(F.col("_blank"), F.lit("blank"))
-               .when(F.size("_fields") < len(REPORT_COLUMNS), F.lit("too_few_fields"))
+    n = len(REPORT_COLUMNS)
+    base = lines.columns
+    # At most n + 1 parts: the fields and whatever follows them.
+    parts = (lines.withColumn("_line", F.regexp_replace(F.col("value"), _LINE_PAD, ""))
+             .withColumn("_parts", F.split(F.col("_line"), ",", n + 1)))
+    fields = parts.withColumn("_f", F.transform(F.slice(F.col("_parts"), 1, n),
+                                                lambda x: F.regexp_replace(x, _FIELD_PAD, "")))
+    values = fields.withColumn("_v", F.transform(
+        F.col("_f"), lambda x: F.when(x.rlike(_INTEGER), x.try_cast("int"))))
+    first_bad = F.array_position(F.transform(F.col("_v"), lambda v: v.isNull()), F.lit(True))
+    reason = (F.when(F.col("_line") == F.lit(""), F.lit("blank"))
+               .when(F.size("_parts") < n, F.lit("too_few_fields"))
                .when(first_bad > 0, F.lit("bad_field")))
-    out = (with_fields
-           .withColumn("reason", reason)
-           .withColumn("bad_field", F.when(F.col("reason") == "bad_field",
-                                           (first_bad - 1).cast("int")))
-           .withColumn("valid", F.col("reason").isNull()))
-    typed = [F.when(F.col("valid"), f.try_cast("int")).alias(c)
-             for f, c in zip(parsed, REPORT_COLUMNS)]
-    return out.select(*[c for c in lines.columns], "reason", "bad_field", "valid", *typed)
+    judged = (values.withColumn("reason", reason)
+              .withColumn("bad_field", F.when(F.col("reason") == "bad_field",
+                                              (first_bad - 1).cast("int")))
+              .withColumn("valid", F.col("reason").isNull()))
+    typed = [F.when(F.col("valid"), F.col("_v")[i]).alias(c) for i, c in enumerate(REPORT_COLUMNS)]
+    return judged.select(*base, "reason", "bad_field", "valid", *typed)
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
