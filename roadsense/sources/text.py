@@ -12,38 +12,57 @@ def _strip_scheme(col):
     return F.regexp_replace(col, _SCHEME, "")
 
 
-def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder``: ``src_file, line_no, value``.
+def raw_lines(spark: SparkSession, folder: str, streaming: bool = False,
+              files_per_batch: int | None = None) -> DataFrame:
+    """Every line under ``folder`` with its file path and split start.
 
-    ``src_file`` is the path relative to ``folder`` and ``line_no`` the
-    1-based line number within the file.  Only a line feed ends a line, so a
-    value keeps blanks, tabs, inner carriage returns and any other
-    character; a carriage return before the line feed stays on the value.
+    Only a line feed ends a line, so a value keeps blanks, tabs, inner
+    carriage returns and any other character; a carriage return before the
+    line feed stays on the value.
+    """
+    reader = spark.readStream if streaming else spark.read
+    reader = reader.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if streaming and files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.text(folder).select(
+        "value", F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"))
 
-    Files are read splittably, as text, so a large file is spread over many
-    tasks.  Line numbers come from the scan itself: within a task, rows of
-    one file split arrive in file order with consecutive row ids, so a
-    line's number is its offset in the split plus the line count of the
-    file's earlier splits -- a small per-split summary, not a per-file sort.
+
+def number_lines(raw: DataFrame, folder: str) -> DataFrame:
+    """``src_file, line_no, value`` from :func:`raw_lines` output (batch).
+
+    ``src_file`` is the path relative to ``folder`` and ``line_no`` the
+    1-based line number within the file.  Within a task, rows of one file
+    split arrive in file order with consecutive row ids, so a line's number
+    is its offset in the split plus the line count of the file's earlier
+    splits -- a small per-split summary, not a per-file sort, so a large
+    file is still read by many tasks.
     """
-    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-           .text(folder)
-           .select("value",
-                   F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_row")))
-    splits = raw.groupBy("_path", "_block").agg(F.min("_row").alias("_first"),
-                                                F.count(F.lit(1)).alias("_n"))
+    rows = raw.withColumn("_row", F.monotonically_increasing_id())
+    splits = rows.groupBy("_path", "_block").agg(F.min("_row").alias("_first"),
+                                                 F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("_path", "_block", "_first",
                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    root = _strip_scheme(F.lit(folder.rstrip("/"))) if "://" in folder or folder.startswith(
-        "file:") else F.lit(folder.rstrip("/"))
+    root = folder.rstrip("/")
+    if "://" in root or root.startswith("file:"):
+        root_col = _strip_scheme(F.lit(root))
+    else:
+        root_col = F.lit(root)
     rel = F.expr("substring(_p, length(_root) + 2)")
-    lines = raw.join(splits, ["_path", "_block"])
-    return (lines
+    return (rows.join(splits, ["_path", "_block"])
             .withColumn("_p", _strip_scheme(F.col("_path")))
-            .withColumn("_root", root)
+            .withColumn("_root", root_col)
             .select(rel.alias("src_file"),
                     (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
                     "value"))
+
+
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file under ``folder``: ``src_file, line_no, value``.
+
+    Files are read splittably, as text, so a large file is spread over many
+    tasks; see :func:`number_lines` for the line numbers.
+    """
+    return number_lines(raw_lines(spark, folder), folder)
