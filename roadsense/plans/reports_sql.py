@@ -28,7 +28,7 @@ SELECT time, vid, spd, xway, lane, dir, seg, pos,
 FROM position_reports GROUP BY ALL HAVING count(*) >= 2
 """
 
-_STOP_TEMPLATE = """
+STOP_TEMPLATE = """
 WITH src AS ({src}),
 w AS (
   SELECT vid, xway, seg, dir, time, pos,
@@ -41,11 +41,11 @@ SELECT t1 AS time1, time AS time2, vid, xway, seg, dir, pos
 FROM w WHERE n = 4 AND lo = hi
 """
 
-STOP_ALERTS_SQL = _STOP_TEMPLATE.format(src="SELECT * FROM position_reports",
+STOP_ALERTS_SQL = STOP_TEMPLATE.format(src="SELECT * FROM position_reports",
                                         order="time, seq")
-STOP_ALERTS_ARRIVAL_ORDER_SQL = _STOP_TEMPLATE.format(src="SELECT * FROM position_reports",
+STOP_ALERTS_ARRIVAL_ORDER_SQL = STOP_TEMPLATE.format(src="SELECT * FROM position_reports",
                                                       order="seq")
-STOP_ALERTS_DEDUPLICATED_SQL = _STOP_TEMPLATE.format(src=DEDUP_REPORTS_SQL, order="time, seq")
+STOP_ALERTS_DEDUPLICATED_SQL = STOP_TEMPLATE.format(src=DEDUP_REPORTS_SQL, order="time, seq")
 
 STOP_EPISODES_SQL = """
 WITH o AS (
@@ -87,16 +87,16 @@ FROM position_reports
 """
 
 # Visits of every zone.  Zones come from {zones}, a query with columns
-# zone_id, xway, lo_seg, hi_seg, limit_mph, max_gap_s; reports are ordered
-# by {order}.  A report opens a visit unless the report just before it in
+# zone_id, xway, lo_seg, hi_seg, limit_mph, max_gap_s; reports come from
+# {src} and are ordered by {order}.  A report opens a visit unless the report just before it in
 # the key was inside the same zone and at most max_gap_s earlier.
 _VISITS_TEMPLATE = """
 WITH z AS ({zones}),
 o AS (
-  SELECT vid, xway, dir, time, seq, seg, pos,
-         row_number() OVER k AS rn, lag(seg) OVER k AS pseg, lag(time) OVER k AS ptime
-  FROM position_reports
-  WINDOW k AS (PARTITION BY vid, xway, dir ORDER BY {order})),
+  SELECT s.vid, s.xway, s.dir, s.time, s.seg, s.pos,
+         row_number() OVER k AS rn, lag(s.seg) OVER k AS pseg, lag(s.time) OVER k AS ptime
+  FROM ({src}) s
+  WINDOW k AS (PARTITION BY s.vid, s.xway, s.dir ORDER BY {order})),
 i AS (
   SELECT z.zone_id, z.lo_seg AS lo, z.hi_seg AS hi, z.limit_mph, o.*,
          CASE WHEN o.pseg BETWEEN z.lo_seg AND z.hi_seg
@@ -139,56 +139,60 @@ _ALL_ZONES = ("SELECT zone_id, xway, lo_seg, hi_seg, limit_mph, max_gap_s "
 _SPEED = "abs(pos2 - pos1)::DOUBLE / (time2 - time1) * 2.2369362920544"
 
 
-def _visits(zones: str = _STANDARD_ZONE.format(gap="31::INTEGER"),
-            order: str = "time, seq") -> str:
-    return _VISITS_TEMPLATE.format(zones=zones, order=order)
+def visits_sql(zones: str = _STANDARD_ZONE.format(gap="31::INTEGER"),
+               order: str = "time, seq", src: str = "SELECT * FROM position_reports") -> str:
+    """Start of a query defining ``visits``: one row per zone visit with
+    ``entry_seg, time1, pos1`` and, when it has an exit, ``time2, pos2``."""
+    return _VISITS_TEMPLATE.format(zones=zones, order=order, src=src)
 
 
-ZONE_VISITS_SQL = _visits() + """
+
+
+ZONE_VISITS_SQL = visits_sql() + """
 SELECT vid, xway, dir, visit_no::BIGINT AS visit_no, start_time, end_time, n_reports, entry_seg
 FROM visits
 """
 
-ZONE_TRAVERSALS_SQL = _visits() + """
+ZONE_TRAVERSALS_SQL = visits_sql() + """
 SELECT vid, xway, dir, visit_no::BIGINT AS visit_no, entry_seg, time1, pos1, time2, pos2
 FROM visits WHERE time2 IS NOT NULL
 """
 
-TRAVERSAL_SPEEDS_SQL = _visits() + f"""
+TRAVERSAL_SPEEDS_SQL = visits_sql() + f"""
 SELECT vid, xway, dir, visit_no::BIGINT AS visit_no, time1, time2, pos1, pos2,
        {_SPEED} AS avg_spd
 FROM visits WHERE time2 IS NOT NULL AND time2 > time1
 """
 
-INCOMPLETE_TRAVERSALS_SQL = _visits() + """
+INCOMPLETE_TRAVERSALS_SQL = visits_sql() + """
 SELECT vid, xway, dir, visit_no::BIGINT AS visit_no, start_time, end_time,
        CASE WHEN entry_seg IS NULL THEN 'no_entry'
             WHEN time2 IS NULL THEN 'no_exit' ELSE 'no_time' END AS reason
 FROM visits WHERE entry_seg IS NULL OR time2 IS NULL OR time2 <= time1
 """
 
-_ALERTS_SELECT = f"""
+ALERTS_SELECT = f"""
 SELECT time1, time2, vid, xway, dir, {_SPEED} AS avg_spd
 FROM visits WHERE time2 > time1 AND {_SPEED} > limit_mph
 """
 
-SECTION_SPEED_ALERTS_SQL = _visits() + _ALERTS_SELECT
-SECTION_SPEED_ALERTS_ARRIVAL_ORDER_SQL = _visits(order="seq") + _ALERTS_SELECT
+SECTION_SPEED_ALERTS_SQL = visits_sql() + ALERTS_SELECT
+SECTION_SPEED_ALERTS_ARRIVAL_ORDER_SQL = visits_sql(order="seq") + ALERTS_SELECT
 SECTION_SPEED_ALERTS_NO_GAP_LIMIT_SQL = (
-    _visits(zones=_STANDARD_ZONE.format(gap="NULL::INTEGER")) + _ALERTS_SELECT)
+    visits_sql(zones=_STANDARD_ZONE.format(gap="NULL::INTEGER")) + ALERTS_SELECT)
 
-ZONE_SECTION_ALERTS_SQL = _visits(zones=_ALL_ZONES) + f"""
+ZONE_SECTION_ALERTS_SQL = visits_sql(zones=_ALL_ZONES) + f"""
 SELECT zone_id, time1, time2, vid, xway, dir, {_SPEED} AS avg_spd
 FROM visits WHERE time2 > time1 AND {_SPEED} > limit_mph
 """
 
-ZONE_TRAVERSAL_SPEEDS_SQL = _visits(zones=_ALL_ZONES) + f"""
+ZONE_TRAVERSAL_SPEEDS_SQL = visits_sql(zones=_ALL_ZONES) + f"""
 SELECT zone_id, vid, xway, dir, time1, pos1, time2, pos2, {_SPEED} AS avg_spd,
        {_SPEED} > limit_mph AS over_limit
 FROM visits WHERE time2 > time1
 """
 
-SECTION_SPEED_STATS_SQL = _visits() + f"""
+SECTION_SPEED_STATS_SQL = visits_sql() + f"""
 SELECT xway, dir, count(*) AS traversals,
        count(*) FILTER (WHERE {_SPEED} > 60.0) AS alerts,
        avg({_SPEED}) AS mean_spd, max({_SPEED}) AS max_spd
