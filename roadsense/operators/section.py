@@ -73,6 +73,10 @@ def zones_from_table(zones: DataFrame, max_zones: int = MAX_ZONES) -> list[Zone]
 
 def zone_array(zones: Sequence[Zone]) -> Column:
     """The zones as an array of structs ``(zone_id, xway, lo, hi, limit, gap)``."""
+    if not zones:
+        return F.array().cast("array<struct<zone_id:bigint,xway:int,lo:int,hi:int,"
+                              "limit:double,gap:int>>")
+
     def lit(v, t):
         return F.lit(None).cast(t) if v is None else F.lit(v).cast(t)
     return F.array(*[F.struct(lit(z.zone_id, "long").alias("zone_id"),

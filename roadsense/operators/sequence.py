@@ -40,7 +40,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadsense.functions.columns import last_n
 from roadsense.session import checkpoint_root
 
 CHUNK = "_chunk"

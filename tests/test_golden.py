@@ -1,6 +1,5 @@
 """Hand-derived cases for the three detectors."""
 
-from pyspark.sql import functions as F
 
 from roadsense.functions.columns import render_section, render_speed, render_stop
 from roadsense.operators.section import section_alerts
@@ -88,3 +87,19 @@ def test_stop_cases(spark):
     rows += case_rows(8, [(90, 10, 16500)], dir_=1)
     got = _lines(stop_alerts(reports_df(spark, rows)), render_stop())
     assert got == sorted(expected)
+
+
+def test_no_zones_gives_no_alerts(spark):
+    rows = case_rows(1, SECTION_CASES[1][0])
+    assert section_alerts(reports_df(spark, rows), zones=[]).count() == 0
+
+
+def test_single_segment_and_reversed_zones(spark):
+    """A one-segment zone exits on a later report of that segment; a zone
+    with lo above hi has no inside."""
+    from roadsense.operators.section import Zone
+    rows = case_rows(1, [(0, 30, 48300), (30, 30, 49000), (60, 30, 49500), (90, 31, 50000)])
+    zones = [Zone(7, 30, 30, limit_mph=10.0), Zone(8, 31, 30, limit_mph=0.0)]
+    got = sorted(tuple(r) for r in section_alerts(reports_df(spark, rows), zones=zones)
+                 .select("zone_id", "time1", "time2").collect())
+    assert got == [(7, 0, 60)]
