@@ -49,3 +49,19 @@ def test_previous_reads_history(spark):
     h = keyed_history(df, ["k"], ["t", "seq"], ["v"], depth=1)
     got = sorted((r.rank, r.p) for r in h.select("rank", previous("v").alias("p")).collect())
     assert got == [(1, None), (2, 5)]
+
+
+def test_hot_key_is_split_into_balanced_chunks(spark):
+    """A key holding nine rows in ten is cut across the chunks; no chunk
+    holds much more than an even share of all rows."""
+    from roadsense.operators.sequence import CHUNK, range_chunks
+    n, parts = 20_000, 16
+    df = spark.range(n).select(
+        F.when(F.col("id") % 10 == 0, (F.col("id") % 97) + 1).otherwise(0).cast("int").alias("k"),
+        (F.col("id") % 3600).cast("int").alias("t"), F.col("id").alias("seq"))
+    sizes = {r[CHUNK]: r["count"] for r in
+             range_chunks(df, ["k"], ["t", "seq"], parts).groupBy(CHUNK).count().collect()}
+    hot = {r[CHUNK] for r in range_chunks(df, ["k"], ["t", "seq"], parts)
+           .where(F.col("k") == 0).select(CHUNK).distinct().collect()}
+    assert len(hot) >= parts // 2
+    assert max(sizes.values()) <= 2 * n / parts
