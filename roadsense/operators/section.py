@@ -230,3 +230,21 @@ def incomplete_traversals(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_
                .when(F.col("exit.time") <= F.col("entry.time"), F.lit("no_time")))
     return (v.withColumn("reason", reason).where(F.col("reason").isNotNull())
              .select("zone_id", *TRAJECTORY_KEY, "visit_no", "start_time", "end_time", "reason"))
+
+
+def visit_durations(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZONE,),
+                    order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+    """Every visit of every zone with how long it lasted and what it gave:
+    ``zone_id, vid, xway, dir, visit_no, start_time, end_time, duration_s,
+    n_reports, outcome`` where ``outcome`` is ``speed`` for a traversal with
+    an average speed, else the reason of :func:`incomplete_traversals`.
+    Long visits that give no speed point at congestion or stopped traffic
+    rather than speeding."""
+    v = zone_visit_summary(reports, zones, order)
+    outcome = (F.when(F.col("entry_seg").isNull(), F.lit("no_entry"))
+                .when(F.col("exit").isNull(), F.lit("no_exit"))
+                .when(F.col("exit.time") <= F.col("entry.time"), F.lit("no_time"))
+                .otherwise(F.lit("speed")))
+    return v.select("zone_id", *TRAJECTORY_KEY, "visit_no", "start_time", "end_time",
+                    (F.col("end_time") - F.col("start_time")).alias("duration_s"),
+                    "n_reports", outcome.alias("outcome"))

@@ -20,6 +20,7 @@ from roadsense.operators.section import (
     section_alerts,
     tag_zone,
     traversal_speeds as _traversal_speeds,
+    visit_durations,
     zone_traversals as _zone_traversals,
     zone_visits as _zone_visits,
     zones_from_table,
@@ -117,6 +118,12 @@ def zone_traversal_speeds(spark: SparkSession, tables: str) -> DataFrame:
         "over_limit")
 
 
+def zone_visit_durations(spark: SparkSession, tables: str) -> DataFrame:
+    """Duration, report count and outcome of every visit of every zone."""
+    zones = zones_from_table(read_zones(spark, tables))
+    return visit_durations(read_reports(spark, tables), zones=zones)
+
+
 # --- Building blocks ---------------------------------------------------------
 
 def zone_tagged_reports(spark: SparkSession, tables: str) -> DataFrame:

@@ -192,6 +192,14 @@ SELECT zone_id, vid, xway, dir, time1, pos1, time2, pos2, {_SPEED} AS avg_spd,
 FROM visits WHERE time2 > time1
 """
 
+ZONE_VISIT_DURATIONS_SQL = visits_sql(zones=_ALL_ZONES) + """
+SELECT zone_id, vid, xway, dir, visit_no::BIGINT AS visit_no, start_time, end_time,
+       end_time - start_time AS duration_s, n_reports,
+       CASE WHEN entry_seg IS NULL THEN 'no_entry' WHEN time2 IS NULL THEN 'no_exit'
+            WHEN time2 <= time1 THEN 'no_time' ELSE 'speed' END AS outcome
+FROM visits
+"""
+
 SECTION_SPEED_STATS_SQL = visits_sql() + f"""
 SELECT xway, dir, count(*) AS traversals,
        count(*) FILTER (WHERE {_SPEED} > 60.0) AS alerts,
