@@ -173,7 +173,8 @@ def running(df: DataFrame, keys: Sequence[str], order: str, value: Column,
     :func:`range_chunks`, with chunks following ``order`` within a key.  By
     default the row itself is included; with ``strictly_before`` only rows
     with a smaller ``order`` value count (rows tied on ``order`` then see
-    the same value), and the result is null when there is none.
+    the same value); with no such row a sum is 0 and a maximum or minimum
+    is null.
     """
     agg, combine = _RUNNING[how]
     w = Window.partitionBy(*keys, CHUNK).orderBy(order)
