@@ -116,20 +116,23 @@ def keyed_history(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     # records the partitioning and later steps on (key, _chunk) reuse it.
     chunked = range_chunks(df, keys, order, n).repartition(n, *keys, CHUNK)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
-    local = chunked.withColumn("_lrn", F.row_number().over(w))
+    local = (chunked.withColumn("_lrn", F.row_number().over(w))
+             .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
     for k in range(1, depth + 1):
         for c in cols:
             local = local.withColumn(f"_l{k}_{c}", F.lag(c, k).over(w))
     local = _checkpoint_keeping_partitioning(local)
 
     # Per chunk: its row count and its last `depth` rows, newest first.  The
-    # last row of a chunk carries them as itself and its own lags.
+    # last row of a chunk knows them: its rank in the chunk, itself and its
+    # own lags.
     def row_at(k):
         return F.struct(*[(F.col(c) if k == 0 else F.col(f"_l{k}_{c}")).alias(c) for c in cols])
-    last = [F.max_by(row_at(k), F.col("_lrn")).alias(f"_t{k}") for k in range(depth)]
-    summary = local.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_cnt"), *last)
-    tail = F.slice(F.array(*[F.col(f"_t{k}") for k in range(depth)]), 1,
-                   F.least(F.col("_cnt"), F.lit(depth)).cast("int"))
+    summary = local.where(F.col("_last")).select(
+        *keys, CHUNK, F.col("_lrn").alias("_cnt"),
+        F.slice(F.array(*[row_at(k) for k in range(depth)]), 1,
+                F.least(F.col("_lrn"), F.lit(depth)).cast("int")).alias("_tail"))
+    tail = F.col("_tail")
     ws = _by_key(keys).orderBy(CHUNK)
     summary = summary.select(
         *keys, CHUNK,
@@ -148,7 +151,8 @@ def keyed_history(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         for c in cols:
             out = out.withColumn(f"_p{k}_{c}", F.when(F.col("_lrn") > k, F.col(f"_l{k}_{c}"))
                                  .otherwise(carried[c]))
-    drop = ["_lrn", "_off", "_carry"] + [f"_l{k}_{c}" for k in range(1, depth + 1) for c in cols]
+    drop = ["_lrn", "_last", "_off", "_carry"] + [f"_l{k}_{c}" for k in range(1, depth + 1)
+                                                   for c in cols]
     return out.drop(*drop)
 
 
