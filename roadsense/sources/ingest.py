@@ -109,6 +109,23 @@ def strict_ingest(lines: DataFrame) -> StrictIngest:
     return StrictIngest(rows=rows, files=files)
 
 
+def fail_fast_ingest(lines: DataFrame) -> DataFrame:
+    """Typed rows of all lines; the job fails on the first invalid line it
+    meets, naming its file, line number and reason.
+
+    For feeds where one bad line must stop processing.  The check sits in
+    the same projection as the typed columns, so it runs for every line
+    even when later steps use only some of the columns.
+    """
+    parsed = parse_lines(lines)
+    message = F.concat(F.lit("invalid report line "), F.col("src_file"), F.lit(":"),
+                       F.col("line_no").cast("string"), F.lit(" ("), F.col("reason"),
+                       F.lit(")"))
+    guarded = parsed.withColumn("_ok", F.when(F.col("valid"), F.lit(True))
+                                .otherwise(F.raise_error(message)))
+    return guarded.where(F.col("_ok")).select(*TYPED_LINE_COLUMNS)
+
+
 def lenient_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid lines of every file as typed rows, and the invalid lines
     (``src_file, line_no, value``) for quarantine."""

@@ -78,3 +78,13 @@ def test_scan_keeps_every_character_and_numbers_lines(spark):
     got = sorted(tuple(r) for r in scan_lines(spark, root).collect())
     expected = sorted((f, i + 1, v) for f, lines in files.items() for i, v in enumerate(lines))
     assert got == expected
+
+
+def test_fail_fast_ingest_stops_on_a_bad_line(spark):
+    import pytest
+    from roadsense.sources.ingest import fail_fast_ingest
+    good = _lines(spark, [("a.csv", 1, GOOD[0][0]), ("a.csv", 2, GOOD[3][0])])
+    assert fail_fast_ingest(good).select("time").count() == 2
+    bad = _lines(spark, [("a.csv", 1, GOOD[0][0]), ("a.csv", 2, BAD[7][0])])
+    with pytest.raises(Exception, match="invalid report line a.csv:2"):
+        fail_fast_ingest(bad).select("time").collect()
