@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,10 +49,12 @@ def number_lines(raw: DataFrame, folder: str) -> DataFrame:
     splits = splits.select("_path", "_block", "_first",
                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
     root = folder.rstrip("/")
-    if "://" in root or root.startswith("file:"):
+    if re.match(_SCHEME, root):
         root_col = _strip_scheme(F.lit(root))
     else:
-        root_col = F.lit(root)
+        # A path without a scheme is local to the caller; file paths come
+        # back absolute.
+        root_col = F.lit(os.path.abspath(root))
     rel = F.expr("substring(_p, length(_root) + 2)")
     return (rows.join(splits, ["_path", "_block"])
             .withColumn("_p", _strip_scheme(F.col("_path")))
