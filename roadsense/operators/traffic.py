@@ -36,6 +36,26 @@ def approx_segment_traffic(reports: DataFrame, width_s: int = TRAFFIC_WINDOW_S,
                         F.approx_count_distinct("vid", rsd).alias("approx_vehicles")))
 
 
+# Reported speed meaning a sensor fault rather than a measurement.
+SENSOR_FAULT_SPEEDS = (255,)
+
+
+def segment_speed_profile(reports: DataFrame, width_s: int = TRAFFIC_WINDOW_S,
+                          fault_speeds: tuple[int, ...] = SENSOR_FAULT_SPEEDS) -> DataFrame:
+    """Flow speed per expressway, direction, segment and window: reports,
+    usable speeds (not null, not a fault code), their mean and largest
+    value, and how many reports were speeding (above 90 mph)."""
+    spd = F.col("spd")
+    usable = spd.isNotNull() & ~spd.isin(*fault_speeds)
+    return (reports.groupBy("xway", "dir", "seg", _window_start("time", width_s)
+                            .alias("window_start"))
+                   .agg(F.count(F.lit(1)).alias("reports"),
+                        F.count(F.when(usable, spd)).alias("speeds"),
+                        F.avg(F.when(usable, spd)).alias("mean_spd"),
+                        F.max(F.when(usable, spd)).alias("max_spd"),
+                        F.count(F.when(usable & (spd > SPEED_LIMIT_MPH), spd)).alias("speeding")))
+
+
 def speeding_hotspots(reports: DataFrame, limit: int = SPEED_LIMIT_MPH) -> DataFrame:
     """Reports, speeding reports and missing speeds per expressway, direction
     and segment, with the speeding share."""

@@ -214,6 +214,11 @@ def approx_segment_traffic(spark: SparkSession, tables: str) -> DataFrame:
     return traffic.approx_segment_traffic(read_reports(spark, tables))
 
 
+def segment_speed_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean and top usable speed per segment and 5-minute window."""
+    return traffic.segment_speed_profile(read_reports(spark, tables))
+
+
 def speeding_hotspots(spark: SparkSession, tables: str) -> DataFrame:
     """Reports and speeding reports per expressway, direction and segment."""
     return traffic.speeding_hotspots(read_reports(spark, tables))

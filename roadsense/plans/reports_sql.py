@@ -248,6 +248,16 @@ SELECT xway, dir, seg, CAST(floor(time / 300) * 300 AS INTEGER) AS window_start,
 FROM position_reports GROUP BY ALL
 """
 
+SEGMENT_SPEED_PROFILE_SQL = """
+SELECT xway, dir, seg, CAST(floor(time / 300) * 300 AS INTEGER) AS window_start,
+       count(*) AS reports,
+       count(spd) FILTER (WHERE spd <> 255) AS speeds,
+       avg(spd) FILTER (WHERE spd <> 255) AS mean_spd,
+       max(spd) FILTER (WHERE spd <> 255) AS max_spd,
+       count(spd) FILTER (WHERE spd <> 255 AND spd > 90) AS speeding
+FROM position_reports GROUP BY ALL
+"""
+
 SPEEDING_HOTSPOTS_SQL = """
 SELECT xway, dir, seg, count(*) AS reports, count(*) FILTER (WHERE spd > 90) AS speeding,
        count(*) FILTER (WHERE spd IS NULL) AS null_spd,
