@@ -114,8 +114,8 @@ def _zone_visit_rows(reports: DataFrame, zones: Sequence[Zone],
     prev_inside = prev_seg.isNotNull() & prev_seg.between(F.col("z.lo"), F.col("z.hi"))
     close_enough = F.col("z.gap").isNull() | ((F.col("time") - prev_time) <= F.col("z.gap"))
     starts = (~(prev_inside & close_enough)).cast("int")
-    return running(rows, ["zone_id", *keys], "rank", starts, "visit_no").withColumn(
-        "visit_no", F.col("visit_no").cast("long"))
+    return running(rows, [*keys, "zone_id"], "rank", starts, "visit_no",
+                   part_keys=keys).withColumn("visit_no", F.col("visit_no").cast("long"))
 
 
 def zone_visit_summary(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZONE,),

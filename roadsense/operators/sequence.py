@@ -170,7 +170,8 @@ _RUNNING = {
 
 
 def running(df: DataFrame, keys: Sequence[str], order: str, value: Column,
-            name: str, how: str = "sum", strictly_before: bool = False) -> DataFrame:
+            name: str, how: str = "sum", strictly_before: bool = False,
+            part_keys: Sequence[str] | None = None) -> DataFrame:
     """Running aggregate of ``value`` within each key along ``order``.
 
     ``df`` must carry ``_chunk`` from :func:`keyed_history` or
@@ -179,7 +180,15 @@ def running(df: DataFrame, keys: Sequence[str], order: str, value: Column,
     with a smaller ``order`` value count (rows tied on ``order`` then see
     the same value); with no such row a sum is 0 and a maximum or minimum
     is null.
+
+    ``part_keys`` names the leading part of ``keys`` that ``df`` is
+    partitioned on with ``_chunk`` (all of ``keys`` by default).  The other
+    keys then stay out of the join that attaches the carried totals: each
+    ``(part_keys, _chunk)`` gets one small map from the remaining keys to
+    their totals, so the rows are never shuffled again.
     """
+    part = list(part_keys) if part_keys is not None else list(keys)
+    extra = [k for k in keys if k not in part]
     agg, combine = _RUNNING[how]
     w = Window.partitionBy(*keys, CHUNK).orderBy(order)
     frame = (w.rangeBetween(Window.unboundedPreceding, -1) if strictly_before
@@ -191,6 +200,12 @@ def running(df: DataFrame, keys: Sequence[str], order: str, value: Column,
     summary = summary.select(
         *keys, CHUNK,
         agg("_ctot").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias("_cprev"))
-    out = local.join(summary, [*keys, CHUNK], "inner")
+    if extra:
+        packed = summary.groupBy(*part, CHUNK).agg(F.map_from_entries(F.collect_list(
+            F.struct(F.struct(*extra), F.col("_cprev")))).alias("_cmap"))
+        out = local.join(packed, [*part, CHUNK], "inner").withColumn(
+            "_cprev", F.try_element_at(F.col("_cmap"), F.struct(*extra))).drop("_cmap")
+    else:
+        out = local.join(summary, [*keys, CHUNK], "inner")
     return (out.withColumn(name, combine(F.col("_cprev"), F.col("_lrun")))
                .drop("_val", "_lrun", "_cprev"))
