@@ -65,3 +65,19 @@ def test_hot_key_is_split_into_balanced_chunks(spark):
            .where(F.col("k") == 0).select(CHUNK).distinct().collect()}
     assert len(hot) >= parts // 2
     assert max(sizes.values()) <= 2 * n / parts
+
+
+@pytest.mark.parametrize("parts", [1, 9, 40])
+def test_running_over_sub_keys_matches_brute_force(spark, parts):
+    """Running sums per (key, sub-key) on rows chunked by key alone."""
+    rows = _rows(100 + parts)
+    df = spark.createDataFrame(rows, "k int, t int, seq long, v int")
+    h = keyed_history(df, ["k"], ["t", "seq"], ["v"], depth=1, parts=parts)
+    got = running(h.withColumn("z", F.col("v") % 2), ["k", "z"], "rank", F.lit(1), "n_z",
+                  part_keys=["k"]).collect()
+    for k in {r.k for r in got}:
+        mine = sorted((r for r in got if r.k == k), key=lambda r: r.rank)
+        seen = {}
+        for r in mine:
+            seen[r.z] = seen.get(r.z, 0) + 1
+            assert r.n_z == seen[r.z]
