@@ -27,6 +27,7 @@ from roadsense.operators.section import (
 )
 from roadsense.operators.speed import speed_alerts as _speed_alerts
 from roadsense.operators.stops import stop_alerts as _stop_alerts
+from roadsense.operators.stops import stop_episode_zones as _stop_episode_zones
 from roadsense.operators.stops import stop_episodes as _stop_episodes
 from roadsense.operators.trajectory import (
     ARRIVAL_ORDER,
@@ -84,6 +85,12 @@ def stop_episodes(spark: SparkSession, tables: str) -> DataFrame:
     return _stop_episodes(read_reports(spark, tables))
 
 
+def stop_episode_zones(spark: SparkSession, tables: str) -> DataFrame:
+    """Stop episodes inside a control zone of the zone table."""
+    zones = zones_from_table(read_zones(spark, tables))
+    return _stop_episode_zones(read_reports(spark, tables), zones)
+
+
 def section_speed_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Section control over segments 52 to 56: traversals above 60 mph."""
     return section_alerts(read_reports(spark, tables)).select(*SECTION_ALERT_COLUMNS)

@@ -62,6 +62,12 @@ SELECT vid, xway, seg, dir, min(pos) AS pos, arg_min(time, rn) AS start_time,
 FROM r GROUP BY vid, xway, seg, dir, run HAVING count(*) >= 4
 """
 
+STOP_EPISODE_ZONES_SQL = f"""
+SELECT z.zone_id, e.*
+FROM ({STOP_EPISODES_SQL}) e
+JOIN section_zones z ON (z.xway IS NULL OR z.xway = e.xway) AND e.seg BETWEEN z.lo_seg AND z.hi_seg
+"""
+
 VEHICLE_TRAJECTORIES_SQL = """
 SELECT vid, xway, dir, row_number() OVER k AS n, time, seq, seg, pos,
        lag(time) OVER k AS prev_time, lag(seg) OVER k AS prev_seg, lag(pos) OVER k AS prev_pos
