@@ -12,6 +12,9 @@ from roadsense.session import checkpoint_root
 #: Blank characters between words and around lines: \\x20 and \\x09 to \\x0D.
 BLANKS = " \t\n\x0b\f\r"
 
+#: Rows of a table that may be sent to every task.
+SMALL = 500_000
+
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it is."""
@@ -35,6 +38,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small(df: DataFrame) -> DataFrame:
+    """``df``, of narrow rows, marked to be sent to every task if it has at
+    most SMALL of them; otherwise a join shuffles both sides."""
+    return F.broadcast(df) if df.limit(SMALL + 1).count() <= SMALL else df
+
+
 def keyed(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Columns ``id``, ``copy`` and ``text`` of ``df``.
 
@@ -48,6 +57,7 @@ def keyed(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def attach(df: DataFrame, id_col: str, text_col: str, found: DataFrame) -> DataFrame:
     """Every row of ``df`` as the struct ``row``, with the columns of ``found``
     (one row for an ``(id, copy)`` of :func:`keyed`) or nulls."""
+    found = small(cut_lineage(found))
     rows = df.select(F.struct("*").alias("row"), F.col(id_col).alias("_id"),
                      F.xxhash64(text_col).alias("_copy"))
     return (rows.join(found, F.col("_id").eqNullSafe(found["id"]) & (F.col("_copy") == found["copy"]),
