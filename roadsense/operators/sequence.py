@@ -34,6 +34,7 @@ a single ordered pass over the key.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from contextlib import contextmanager
 
@@ -51,15 +52,21 @@ def _n_parts(df: DataFrame, parts: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+_paused = threading.Lock()
+
+
 @contextmanager
 def _adaptive_off(spark):
+    """Adaptive execution off; one caller at a time, so that each finds and
+    restores the session's own setting."""
     key = "spark.sql.adaptive.enabled"
-    old = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
+    with _paused:
+        old = spark.conf.get(key)
+        spark.conf.set(key, "false")
+        try:
+            yield
+        finally:
+            spark.conf.set(key, old)
 
 
 def _checkpoint_keeping_partitioning(df: DataFrame) -> DataFrame:

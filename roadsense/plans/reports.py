@@ -280,8 +280,8 @@ def alert_sink_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_reports(spark: SparkSession, tables: str) -> DataFrame:
     """Strict typed ingest of the landed lines: files holding an invalid line
     are rejected whole and listed; accepted rows are written as a table."""
-    parsed = parse_lines(read_report_lines(spark, tables))
     root = work_path(spark, "ingest_reports")
+    parsed = _written(parse_lines(read_report_lines(spark, tables)), f"{root}/parsed")
     files = _written(file_summary(parsed), f"{root}/files")
     accepted = files.where(F.col("accepted")).select("src_file")
     files.where(~F.col("accepted")).select("src_file", "first_invalid_line").write.parquet(
@@ -307,8 +307,8 @@ def quarantine_bad_lines(spark: SparkSession, tables: str) -> DataFrame:
 def file_validation_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per landed file: valid and invalid lines, first bad line, verdict and
     time range; written beside the accepted typed rows."""
-    parsed = parse_lines(read_report_lines(spark, tables))
     root = work_path(spark, "file_validation")
+    parsed = _written(parse_lines(read_report_lines(spark, tables)), f"{root}/parsed")
     summary = _written(file_summary(parsed), f"{root}/summary")
     accepted = summary.where(F.col("accepted")).select("src_file")
     parsed.join(accepted, "src_file", "left_semi").select(

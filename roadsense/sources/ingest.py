@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from roadsense.functions.columns import REPORT_COLUMNS
 
-_LINE_PAD = r"^[ \t\r]+|[ \t\r]+$"
-_FIELD_PAD = r"^[ \t]+|[ \t]+$"
-_INTEGER = r"^[+-]?[0-9]+$"
+_LINE_PAD = r"^[ \t\r]+|[ \t\r]+\z"
+_FIELD_PAD = r"^[ \t]+|[ \t]+\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

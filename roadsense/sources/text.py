@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +22,9 @@ def raw_lines(spark: SparkSession, folder: str, streaming: bool = False,
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if streaming:
+        # However late a file lands, it is read.
+        reader = reader.option("maxFileAge", "36500d")
     if streaming and files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.text(folder).select(
@@ -48,17 +48,15 @@ def number_lines(raw: DataFrame, folder: str) -> DataFrame:
     w = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("_path", "_block", "_first",
                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    root = folder.rstrip("/")
-    if re.match(_SCHEME, root):
-        root_col = _strip_scheme(F.lit(root))
-    else:
-        # A path without a scheme is local to the caller; file paths come
-        # back absolute.
-        root_col = F.lit(os.path.abspath(root))
-    rel = F.expr("substring(_p, length(_root) + 2)")
+    # Spark gives file paths as encoded URIs, so the folder is made one too.
+    spark = raw.sparkSession
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root)
+    inside = F.substring(_strip_scheme(F.col("_path")),
+                         F.length(_strip_scheme(F.lit(root.toUri().toString().rstrip("/")))) + 2, F.length("_path"))
+    # A plus sign is itself in a path; url_decode would make it a blank.
+    rel = F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B")))
     return (rows.join(splits, ["_path", "_block"])
-            .withColumn("_p", _strip_scheme(F.col("_path")))
-            .withColumn("_root", root_col)
             .select(rel.alias("src_file"),
                     (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
                     "value"))

@@ -45,7 +45,8 @@ def commit_batch(spark: SparkSession, root: str, batch_id: int,
 
     ``write`` fills a fresh attempt folder, which one rename then makes the
     batch folder.  When the batch folder already exists an earlier attempt
-    committed the same output, and nothing is written.  Attempt folders
+    committed the same output, and nothing is written.  A failed rename
+    raises, so that the query stops before its checkpoint moves on.  Attempt folders
     start with ``_`` so readers skip any left by a failed attempt.
     """
     target, fs = _hadoop_path(spark, f"{root}/batch={batch_id}")
@@ -55,7 +56,11 @@ def commit_batch(spark: SparkSession, root: str, batch_id: int,
     write(attempt)
     src, _ = _hadoop_path(spark, attempt)
     fs.mkdirs(target.getParent())
-    return bool(fs.rename(src, target))
+    if fs.rename(src, target):
+        return True
+    if fs.exists(target):  # another attempt was faster
+        return False
+    raise OSError(f"cannot rename {attempt} to {target}")
 
 
 def _ingest_batch(input_dir: str, output_dir: str, radar: bool):
