@@ -7,7 +7,6 @@ from roadsense.functions.columns import (
     REPORT_COLUMNS,
     REPORT_SCHEMA,
     SEGMENT_METRES,
-    last_n,
     render_section,
     render_speed,
     render_stop,
@@ -19,7 +18,6 @@ __all__ = [
     "REPORT_COLUMNS",
     "REPORT_SCHEMA",
     "SEGMENT_METRES",
-    "last_n",
     "render_section",
     "render_speed",
     "render_stop",

@@ -24,11 +24,6 @@ SEGMENT_METRES = 1609
 ALERT_PREFIXES = {"speed": "radar", "section": "radarTramo", "stop": "accidente"}
 
 
-def last_n(arr: Column, n: int) -> Column:
-    """The last ``n`` elements of an array (all of them when it is shorter)."""
-    return F.slice(arr, F.greatest(F.size(arr) - F.lit(n - 1), F.lit(1)), n)
-
-
 def _plain(c: str) -> Column:
     return F.col(c).cast("string")
 
