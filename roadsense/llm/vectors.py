@@ -81,7 +81,11 @@ def pruned_graph(x: np.ndarray) -> list[np.ndarray]:
                 open_ &= DETOUR * between[i] > far
                 open_[i] = False
             links.append(row[kept])
-    return links
+    # A row may be on no list so far: its closest neighbour leads to it.
+    back = [[] for _ in links]
+    for i, row in enumerate(links):
+        back[row[0]].append(i)
+    return [np.concatenate([row, np.setdiff1d(np.array(more, int), row)]) for row, more in zip(links, back, strict=True)]
 
 
 def _build(shard: pd.DataFrame) -> pd.DataFrame:
@@ -90,10 +94,12 @@ def _build(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, "near": [ids[row] for row in links]})
 
 
-def range_search(x: np.ndarray, near: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def range_search(x: np.ndarray, near: np.ndarray, queries: np.ndarray, own: np.ndarray,
+                 least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, row of ``x``) with a cosine of at least ``least``.
 
-    ``near`` has each row's neighbours, filled up with -1.
+    ``near`` has each row's neighbours, filled up with -1.  ``own`` has the row
+    that each query is itself, or -1; the search spreads from there as well.
     """
     # Medoids: the rows closest to the centres of a few clusters.
     starts = np.unique((x @ _centres(x, min(STARTS, len(x))).T).argmax(0))
@@ -111,9 +117,11 @@ def range_search(x: np.ndarray, near: np.ndarray, queries: np.ndarray, least: fl
             to = step[np.arange(len(step)), close.argmax(1)]
             walking, to, close = walking[better], to[better], close[better].max(1)
             at[walking], best[walking] = to, close
-        who, row = np.arange(len(q)), at
+        itself = own[begin:begin + 256]
+        also = np.flatnonzero((itself >= 0) & (itself != at))
+        who, row = np.append(np.arange(len(q)), also), np.append(at, itself[also])
         seen[who, row] = True
-        close = best
+        close = np.append(best, np.ones(len(also)))
         while len(who):  # then through all rows in range
             inside = close >= least
             hits.append((who[inside] + begin, row[inside]))
@@ -141,7 +149,7 @@ def _search(least: float):
         for i, row in enumerate(lists):
             near[i, :len(row)] = row
         who, row = range_search(np.stack(shard["vector"].to_numpy()), near,
-                                np.stack(asked["target"].to_numpy()), least)
+                                np.stack(asked["target"].to_numpy()), place.get_indexer(asked["query"]), least)
         # A vector in two clusters is counted in the first one only.
         counted = shard["main"].to_numpy()[row] & (asked["query"].to_numpy()[who] != ids[row])
         links = np.bincount(who, shard["copies"].to_numpy()[row] * counted, minlength=len(asked))
