@@ -11,8 +11,7 @@ speed comes from their positions and times, never from the reported speed.
 All zones are handled in one pass.  The key's sequence is numbered once (see
 :mod:`roadsense.operators.sequence`); whether a report opens a visit of a zone
 depends only on the report just before it in the key, which every zone shares.
-The zone table is small and size-checked, so each inside report is matched to
-its zones by an array expression in the same stage, without a join.
+Reports meet their zones in a join on the segment.
 """
 
 from __future__ import annotations
@@ -34,10 +33,6 @@ SECTION_HI = 56
 SECTION_LIMIT_MPH = 60.0
 SECTION_MAX_GAP_S = 31
 
-# Largest zone table matched by array expression; beyond it the table is
-# too large to ship with every task.
-MAX_ZONES = 10_000
-
 SECTION_ALERT_COLUMNS = ["time1", "time2", "vid", "xway", "dir", "avg_spd"]
 
 
@@ -58,12 +53,14 @@ class Zone:
 STANDARD_ZONE = Zone(1, SECTION_LO, SECTION_HI)
 
 
-def zones_from_table(zones: DataFrame, max_zones: int = MAX_ZONES) -> list[Zone]:
-    """Read a zone table (``zone_id, xway, lo_seg, hi_seg, limit_mph,
-    max_gap_s``) after checking that it is small enough to ship to tasks."""
-    n = zones.count()
-    if n > max_zones:
-        raise ValueError(f"zone table has {n} rows, more than {max_zones}")
+#: Zones as a list or as a table with the columns ``zone_id, xway, lo_seg,
+#: hi_seg, limit_mph, max_gap_s``.
+Zones = Sequence[Zone] | DataFrame
+
+
+def zones_from_table(zones: DataFrame) -> list[Zone]:
+    """The zones of a table as a list, for the streaming detectors, which ship
+    all of them with every task.  Batch functions take the table itself."""
     rows = zones.select("zone_id", "xway", "lo_seg", "hi_seg", "limit_mph", "max_gap_s").collect()
     return [Zone(zone_id=int(r.zone_id), lo_seg=int(r.lo_seg), hi_seg=int(r.hi_seg),
                  limit_mph=float(r.limit_mph),
@@ -87,6 +84,26 @@ def zone_array(zones: Sequence[Zone]) -> Column:
                               lit(z.max_gap_s, "int").alias("gap")) for z in zones])
 
 
+def in_zones(rows: DataFrame, zones: Zones) -> DataFrame:
+    """Each of ``rows`` (with ``seg`` and ``xway``) once for every zone that it
+    lies in, the zone as the struct ``z`` of :func:`zone_array`.
+
+    An equi-join on the segment, so the cost follows the matches; Spark sends
+    the zones to every task if they are small.
+    """
+    if isinstance(zones, DataFrame):
+        table = zones.select(
+            F.col("zone_id").cast("long"), F.col("xway").cast("int"), F.col("lo_seg").cast("int").alias("lo"),
+            F.col("hi_seg").cast("int").alias("hi"), F.col("limit_mph").cast("double").alias("limit"),
+            F.col("max_gap_s").cast("int").alias("gap"))
+    else:
+        table = rows.sparkSession.range(1).select(F.inline(zone_array(zones)))
+    covered = table.where("lo <= hi").select(
+        F.struct("*").alias("z"), F.explode(F.sequence("lo", "hi")).alias("_zone_seg"))
+    on_road = F.col("z.xway").isNull() | (F.col("z.xway") == F.col("xway"))
+    return rows.join(covered, (F.col("seg") == F.col("_zone_seg")) & on_road).drop("_zone_seg")
+
+
 def tag_zone(reports: DataFrame, lo: int = SECTION_LO, hi: int = SECTION_HI) -> DataFrame:
     """Add ``inside`` (``lo <= seg <= hi``) and ``boundary`` (``seg`` is
     ``lo`` or ``hi``).  Both flags are false, never null, for a null seg."""
@@ -96,19 +113,14 @@ def tag_zone(reports: DataFrame, lo: int = SECTION_LO, hi: int = SECTION_HI) ->
             .withColumn("boundary", F.coalesce(seg.isin(lo, hi), F.lit(False))))
 
 
-def _zone_visit_rows(reports: DataFrame, zones: Sequence[Zone],
+def _zone_visit_rows(reports: DataFrame, zones: Zones,
                      order: Sequence[str]) -> DataFrame:
     """Inside reports, one row per (report, zone), each with its visit number."""
     keys = list(TRAJECTORY_KEY)
     base = reports.select(*dict.fromkeys([*keys, *order, "time", "seg", "pos"]))
     seq = keyed_history(base, keys, order, ["time", "seg"], depth=1)
 
-    z_all = zone_array(zones)
-    seg, xway = F.col("seg"), F.col("xway")
-    matching = F.filter(z_all, lambda z: (z["xway"].isNull() | (z["xway"] == xway))
-                        & (z["lo"] <= seg) & (seg <= z["hi"]))
-    rows = (seq.select("*", F.explode(matching).alias("z"))
-               .select("*", F.col("z.zone_id").alias("zone_id")))
+    rows = in_zones(seq, zones).withColumn("zone_id", F.col("z.zone_id"))
 
     prev_seg, prev_time = previous("seg"), previous("time")
     prev_inside = prev_seg.isNotNull() & prev_seg.between(F.col("z.lo"), F.col("z.hi"))
@@ -118,7 +130,7 @@ def _zone_visit_rows(reports: DataFrame, zones: Sequence[Zone],
                    part_keys=keys).withColumn("visit_no", F.col("visit_no").cast("long"))
 
 
-def zone_visit_summary(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZONE,),
+def zone_visit_summary(reports: DataFrame, zones: Zones = (STANDARD_ZONE,),
                        order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """One row per visit of every zone, with its entry and exit.
 
@@ -168,7 +180,7 @@ def zone_visit_summary(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZON
                          exit_.alias("exit"), "limit")
 
 
-def zone_visits(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZONE,),
+def zone_visits(reports: DataFrame, zones: Zones = (STANDARD_ZONE,),
                 order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Visits: ``zone_id, vid, xway, dir, visit_no, start_time, end_time,
     n_reports, entry_seg`` (null when the visit touches no boundary)."""
@@ -177,7 +189,7 @@ def zone_visits(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZONE,),
         "entry_seg")
 
 
-def zone_traversals(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZONE,),
+def zone_traversals(reports: DataFrame, zones: Zones = (STANDARD_ZONE,),
                     order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Visits with both an entry and an exit: ``zone_id, vid, xway, dir,
     visit_no, entry_seg, time1, pos1, time2, pos2, limit``."""
@@ -199,7 +211,7 @@ def average_speed_mph(pos1: Column, pos2: Column, time1: Column, time2: Column)
     return F.when(dt > 0, dist / dt.cast("double") * F.lit(MPH_PER_METRE_PER_SECOND))
 
 
-def traversal_speeds(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZONE,),
+def traversal_speeds(reports: DataFrame, zones: Zones = (STANDARD_ZONE,),
                      order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Traversals whose time advances, with ``avg_spd`` (mph, unrounded) and
     ``over_limit`` (``avg_spd`` above the zone's limit)."""
@@ -210,7 +222,7 @@ def traversal_speeds(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZONE,
              .withColumn("over_limit", F.col("avg_spd") > F.col("limit")))
 
 
-def section_alerts(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZONE,),
+def section_alerts(reports: DataFrame, zones: Zones = (STANDARD_ZONE,),
                    order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """One alert per traversal whose average speed is above its zone's limit
     (compared before any rounding): ``zone_id, time1, time2, vid, xway, dir,
@@ -219,7 +231,7 @@ def section_alerts(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZONE,),
             .select("zone_id", *SECTION_ALERT_COLUMNS))
 
 
-def incomplete_traversals(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZONE,),
+def incomplete_traversals(reports: DataFrame, zones: Zones = (STANDARD_ZONE,),
                           order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Visits that give no average speed, with the reason: ``no_entry`` (no
     boundary report), ``no_exit`` (no later report on the opposite boundary)
@@ -232,7 +244,7 @@ def incomplete_traversals(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_
              .select("zone_id", *TRAJECTORY_KEY, "visit_no", "start_time", "end_time", "reason"))
 
 
-def visit_durations(reports: DataFrame, zones: Sequence[Zone] = (STANDARD_ZONE,),
+def visit_durations(reports: DataFrame, zones: Zones = (STANDARD_ZONE,),
                     order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Every visit of every zone with how long it lasted and what it gave:
     ``zone_id, vid, xway, dir, visit_no, start_time, end_time, duration_s,

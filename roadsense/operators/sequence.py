@@ -16,10 +16,11 @@ Here a key's sequence is cut into *chunks* instead:
 2. Windows run over ``partitionBy(key, _chunk)``, so no task holds more than
    one partition's rows.
 3. What a chunk needs from the chunks before it -- their row count, their
-   last few rows, the running total of a column -- is a per-chunk summary
-   with one row per ``(key, _chunk)``.  A window over that small summary
-   carries it forward, and an equi-join on ``(key, _chunk)`` attaches it to
-   the rows, which are already partitioned on exactly those columns.
+   last few rows, the running total of a column -- is a per-chunk summary.
+   Chunks follow the order of the keys, so only a chunk's first and last key
+   can go on from or into another chunk, and the summary has at most two keys
+   for each chunk, however many vehicles there are.  A window over it carries
+   it forward, and a broadcast join attaches it to the rows.
 
 The windowed rows are checkpointed to the session's checkpoint folder before
 the summary is taken, so the scan and both shuffles run once: the summary and
@@ -37,6 +38,8 @@ from __future__ import annotations
 import threading
 from collections.abc import Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +47,8 @@ from pyspark.sql import functions as F
 from roadsense.session import checkpoint_root
 
 CHUNK = "_chunk"
+# Whether a row's key is the first or last one of its chunk.
+EDGE = "_edge"
 
 
 def _n_parts(df: DataFrame, parts: int | None) -> int:
@@ -86,7 +91,26 @@ def _by_key(keys: Sequence[str]):
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
 
 
-def range_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+def _edge_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of the first and the last key of each chunk.  The table of these
+    keys has one row for each chunk, so it is sent to every task."""
+    key = F.struct(F.lit(0), *keys)
+    ends = df.groupBy(CHUNK).agg(F.min(key).alias("_first_key"), F.max(key).alias("_last_key"))
+    return (df.join(F.broadcast(ends), CHUNK)
+              .where((key == F.col("_first_key")) | (key == F.col("_last_key"))))
+
+
+def _attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with the columns of ``summary`` for their key (nulls match) and
+    chunk, or nulls.  The summary has at most two keys for each chunk, so it is
+    sent to every task and the rows stay where they are."""
+    names = [*keys, CHUNK]
+    other = summary.withColumnsRenamed({c: f"_s_{c}" for c in names})
+    match = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in names])
+    return rows.join(F.broadcast(other), match, "left").drop(*[f"_s_{c}" for c in names])
+
+
+def range_chunks(df: DataFrame,keys: Sequence[str], order: Sequence[str],
                  parts: int | None = None) -> DataFrame:
     """Range-partition rows on ``(keys, order)`` and tag each with its chunk."""
     cols = [F.col(c) for c in (*keys, *order)]
@@ -135,7 +159,7 @@ def keyed_history(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     # own lags.
     def row_at(k):
         return F.struct(*[(F.col(c) if k == 0 else F.col(f"_l{k}_{c}")).alias(c) for c in cols])
-    summary = local.where(F.col("_last")).select(
+    summary = _edge_keys(local.where(F.col("_last")), keys).select(
         *keys, CHUNK, F.col("_lrn").alias("_cnt"),
         F.slice(F.array(*[row_at(k) for k in range(depth)]), 1,
                 F.least(F.col("_lrn"), F.lit(depth)).cast("int")).alias("_tail"))
@@ -150,8 +174,8 @@ def keyed_history(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         F.slice(F.flatten(F.reverse(F.collect_list(tail).over(ws.rowsBetween(-depth, -1)))),
                 1, depth).alias("_carry"))
 
-    joined = local.join(summary, [*keys, CHUNK], "inner")
-    out = joined.withColumn("rank", F.col("_off") + F.col("_lrn"))
+    joined = _attach(local, summary, keys).withColumn(EDGE, F.col("_off").isNotNull())
+    out = joined.withColumn("rank", F.coalesce("_off", F.lit(0)) + F.col("_lrn"))
     for k in range(1, depth + 1):
         # The k-th row back lies in an earlier chunk when k >= the local rank.
         carried = F.try_element_at(F.col("_carry"), F.lit(k + 1) - F.col("_lrn").cast("int"))
@@ -181,8 +205,8 @@ def running(df: DataFrame, keys: Sequence[str], order: str, value: Column,
             part_keys: Sequence[str] | None = None) -> DataFrame:
     """Running aggregate of ``value`` within each key along ``order``.
 
-    ``df`` must carry ``_chunk`` from :func:`keyed_history` or
-    :func:`range_chunks`, with chunks following ``order`` within a key.  By
+    ``df`` holds rows of :func:`keyed_history`, or of :func:`chunked_checkpoint`
+    if there are no keys, with chunks following ``order`` within a key.  By
     default the row itself is included; with ``strictly_before`` only rows
     with a smaller ``order`` value count (rows tied on ``order`` then see
     the same value); with no such row a sum is 0 and a maximum or minimum
@@ -202,7 +226,8 @@ def running(df: DataFrame, keys: Sequence[str], order: str, value: Column,
              else w.rowsBetween(Window.unboundedPreceding, 0))
     tmp = df.withColumn("_val", value)
     local = tmp.withColumn("_lrun", agg("_val").over(frame))
-    summary = tmp.groupBy(*keys, CHUNK).agg(agg("_val").alias("_ctot"))
+    edges = tmp.where(EDGE) if EDGE in df.columns else tmp
+    summary = edges.groupBy(*keys, CHUNK).agg(agg("_val").alias("_ctot"))
     ws = _by_key(keys).orderBy(CHUNK)
     summary = summary.select(
         *keys, CHUNK,
@@ -210,9 +235,9 @@ def running(df: DataFrame, keys: Sequence[str], order: str, value: Column,
     if extra:
         packed = summary.groupBy(*part, CHUNK).agg(F.map_from_entries(F.collect_list(
             F.struct(F.struct(*extra), F.col("_cprev")))).alias("_cmap"))
-        out = local.join(packed, [*part, CHUNK], "inner").withColumn(
+        out = _attach(local, packed, part).withColumn(
             "_cprev", F.try_element_at(F.col("_cmap"), F.struct(*extra))).drop("_cmap")
     else:
-        out = local.join(summary, [*keys, CHUNK], "inner")
+        out = _attach(local, summary, keys)
     return (out.withColumn(name, combine(F.col("_cprev"), F.col("_lrun")))
                .drop("_val", "_lrun", "_cprev"))

@@ -23,7 +23,6 @@ from roadsense.operators.section import (
     visit_durations,
     zone_traversals as _zone_traversals,
     zone_visits as _zone_visits,
-    zones_from_table,
 )
 from roadsense.operators.speed import speed_alerts as _speed_alerts
 from roadsense.operators.stops import stop_alerts as _stop_alerts
@@ -87,7 +86,7 @@ def stop_episodes(spark: SparkSession, tables: str) -> DataFrame:
 
 def stop_episode_zones(spark: SparkSession, tables: str) -> DataFrame:
     """Stop episodes inside a control zone of the zone table."""
-    zones = zones_from_table(read_zones(spark, tables))
+    zones = read_zones(spark, tables)
     return _stop_episode_zones(read_reports(spark, tables), zones)
 
 
@@ -113,13 +112,13 @@ def section_speed_alerts_no_gap_limit(spark: SparkSession, tables: str) -> DataF
 
 def zone_section_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Section control for every zone of the zone table."""
-    zones = zones_from_table(read_zones(spark, tables))
+    zones = read_zones(spark, tables)
     return section_alerts(read_reports(spark, tables), zones=zones)
 
 
 def zone_traversal_speeds(spark: SparkSession, tables: str) -> DataFrame:
     """Average traversal speed for every zone, alerting or not."""
-    zones = zones_from_table(read_zones(spark, tables))
+    zones = read_zones(spark, tables)
     return _traversal_speeds(read_reports(spark, tables), zones=zones).select(
         "zone_id", "vid", "xway", "dir", "time1", "pos1", "time2", "pos2", "avg_spd",
         "over_limit")
@@ -127,7 +126,7 @@ def zone_traversal_speeds(spark: SparkSession, tables: str) -> DataFrame:
 
 def zone_visit_durations(spark: SparkSession, tables: str) -> DataFrame:
     """Duration, report count and outcome of every visit of every zone."""
-    zones = zones_from_table(read_zones(spark, tables))
+    zones = read_zones(spark, tables)
     return visit_durations(read_reports(spark, tables), zones=zones)
 
 
