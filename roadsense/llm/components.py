@@ -28,10 +28,10 @@ def components(links: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
         def place(end, turn=turn):
-            rank = F.xxhash64(F.lit(turn), end) if turn >= ORDERED else F.lit(0)
-            return F.struct(rank.alias("rank"), F.col(end).alias("to"))
+            return F.col(end) if turn < ORDERED else F.struct(F.xxhash64(F.lit(turn), end), F.col(end).alias("to"))
+        first = F.least("first", place("a"))
         moves = cut_lineage(both.groupBy("a").agg(F.min(place("b")).alias("first"))
-                            .select(F.col("a").alias("id"), F.least("first", place("a"))["to"].alias("to")))
+                            .select(F.col("a").alias("id"), (first if turn < ORDERED else first["to"]).alias("to")))
         if found is None:
             found = moves.select("id", F.col("to").alias("component"))
         else:
