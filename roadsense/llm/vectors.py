@@ -7,7 +7,9 @@ shards are united.  Every vector is then searched for in the clusters nearest
 to it: from the medoids the search walks greedily towards it, then spreads
 through all vectors in range.  Every hit's cosine is computed in double
 precision, so no link is wrong; missed ones are measured on a sample by brute
-force, and the search is widened until enough are found.
+force, and the search is widened until enough are found.  Every linked vector
+counts alike there, and those with few links are judged apart from those with
+many, so that a large group does not hide lost pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ SAMPLE, CENTRES = 20_000, 2_000
 DEGREE, DETOUR = 24, 1.2
 #: Medoids where a search starts, and how far below the threshold it still spreads.
 STARTS, SLACK = 8, 0.05
+#: Vectors with fewer links than this have few.
+FEW = 10
 
 
 def unit(vector: Column) -> Column:
@@ -138,20 +142,34 @@ def range_search(x: np.ndarray, near: np.ndarray, queries: np.ndarray, own: np.n
     return tuple(np.concatenate(part) for part in zip(*hits, strict=True))
 
 
-def _search(least: float):
+def _all_in_range(x: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`range_search` looks for, by comparing every pair."""
+    hits = [np.nonzero(queries[i:i + 256] @ x.T >= least) for i in range(0, len(queries), 256)]
+    return np.concatenate([who + 256 * i for i, (who, _) in enumerate(hits)]), np.concatenate([row for _, row in hits])
+
+
+def _search(least: float, every: bool):
     def search(key, shard: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(shard) or not len(asked):
             return pd.DataFrame({"id": [], "links": [], "root": []})
         ids = shard["id"].to_numpy()
-        place = pd.Index(ids)
-        lists = [place.get_indexer(row) for row in shard["near"]]
-        near = np.full((len(ids), max(1, *map(len, lists))), -1)
-        for i, row in enumerate(lists):
-            near[i, :len(row)] = row
-        who, row = range_search(np.stack(shard["vector"].to_numpy()), near,
-                                np.stack(asked["target"].to_numpy()), place.get_indexer(asked["query"]), least)
-        # A vector in two clusters is counted in the first one only.
-        counted = shard["main"].to_numpy()[row] & (asked["query"].to_numpy()[who] != ids[row])
+        x, queries = np.stack(shard["vector"].to_numpy()), np.stack(asked["target"].to_numpy())
+        if every:
+            who, row = _all_in_range(x, queries, least)
+        else:
+            place = pd.Index(ids)
+            lists = [place.get_indexer(row) for row in shard["near"]]
+            near = np.full((len(ids), max(1, *map(len, lists))), -1)
+            for i, row in enumerate(lists):
+                near[i, :len(row)] = row
+            who, row = range_search(x, near, queries, place.get_indexer(asked["query"]), least)
+        # A vector in two clusters is counted in its closest one, or in the
+        # other if the search does not visit that.
+        main = shard["main"].to_numpy()[row]
+        twice = np.zeros(len(who), bool)
+        for visited in np.stack(asked["visits"].to_numpy()).T:
+            twice |= visited[who] == main
+        counted = (~twice | (main == shard["cluster"].iloc[0])) & (asked["query"].to_numpy()[who] != ids[row])
         links = np.bincount(who, shard["copies"].to_numpy()[row] * counted, minlength=len(asked))
         # What is linked here hangs together by a link to its smallest id.
         names, flat = np.unique(np.concatenate([asked["query"], ids]), return_inverse=True)
@@ -171,24 +189,45 @@ def _search(least: float):
     return search
 
 
-def _brute_links(vectors: DataFrame, sample: int, least: float) -> dict[int, int]:
-    """Links of ``sample`` vectors, counted against all vectors."""
-    picked = vectors.orderBy(F.xxhash64("id", F.lit(7)), "id").limit(sample).select("id", "vector").toPandas()
+def _brute_links(vectors: DataFrame, picked: pd.DataFrame, least: float) -> dict[int, int]:
+    """Links of the ``picked`` vectors that have any, counted against all vectors."""
     ids, queries = picked["id"].to_numpy(), np.stack(picked["vector"].to_numpy())
 
     def count(batches):
         total = np.zeros(len(ids), np.int64)
         for batch in batches:
-            for i in range(0, len(batch), 4096):
-                part = batch[i:i + 4096]
+            for i in range(0, len(batch), 256):
+                part = batch[i:i + 256]
                 hit = np.stack(part["vector"].to_numpy()) @ queries.T >= least
-                hit &= part["id"].to_numpy()[:, None] != ids
-                total += (hit * part["copies"].to_numpy()[:, None]).sum(0)
-        yield pd.DataFrame({"id": ids, "links": total})
+                row, who = np.nonzero(hit)
+                other = part["id"].to_numpy()[row] != ids[who]
+                total += np.bincount(who, part["copies"].to_numpy()[row] * other, len(ids)).astype(np.int64)
+        yield pd.DataFrame({"id": ids, "links": total})[total > 0]
     rows = vectors.mapInPandas(count, "id long, links long").groupBy("id").agg(F.sum("links")).collect()
     return dict(map(tuple, rows))
 
 
+def _audited(vectors: DataFrame, total: int, wanted: int, least: float) -> pd.Series:
+    """Links by id of sampled vectors that have any.  The sample grows until
+    ``wanted`` of them have few links, or it holds all vectors."""
+    place, end = F.pmod(F.xxhash64("id", F.lit(7)), F.lit(1 << 31)), 1 << 31
+    true, begin, size = {}, 0, wanted
+    while begin < end and sum(n < FEW for n in true.values()) < wanted:
+        to = min(end, begin + -(-size * end // total))
+        picked = vectors.where((place >= begin) & (place < to)).select("id", "vector").toPandas()
+        if len(picked):
+            true |= _brute_links(vectors, picked, least)
+        begin, size = to, min(4 * size, SAMPLE)
+    return pd.Series(true, dtype="int64")
+
+
+def least_recall(true: pd.Series, found: pd.Series) -> float:
+    """The mean share of a vector's ``true`` links that are ``found``, for the
+    vectors with few links or for the others, whichever is less."""
+    share = found.reindex(true.index, fill_value=0) / true
+    return share.groupby(true < FEW).mean().min() if len(true) else 1.0
+
+
 def near_copies(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                 least: float = 0.9, recall: float = 0.98, audit: int = 200) -> DataFrame:
     """Per vector: ``id``, ``n_links`` (other vectors with a cosine of at least
@@ -196,8 +235,11 @@ def near_copies(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str =
 
     Vectors that :func:`unit` makes null have no links.  Equal vectors are
     searched once.  Ids are unique longs, and vectors have one length.  The
-    search visits 3 clusters, then twice as many each time, until it finds a
-    share of ``recall`` of the links of ``audit`` vectors.
+    search visits 3 clusters by their graphs.  Until it finds a share of
+    ``recall`` of a vector's links on average, it compares every vector in
+    them, then in twice as many clusters each time.  The share is measured on a
+    sample with at least ``audit`` vectors that have few links, if there are so
+    many.
     """
     rows = embeddings.select(F.col(id_col).cast("long").alias("id"), unit(F.col(vector_col)).alias("vector"))
     groups = rows.where("vector IS NOT NULL").groupBy("vector").agg(
@@ -209,29 +251,35 @@ def near_copies(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str =
     sample = np.stack(vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"].to_numpy())
     centres = _centres(sample, min(max(1, total // CLUSTER), CENTRES, len(sample)))
     count, probes = len(centres), min(3, len(centres))
-    true = _brute_links(vectors, audit, least)
+    true = _audited(vectors, total, audit, least)
     placed = vectors.withColumn("close", _nearest(centres, min(2, count))("vector"))
-    members = placed.select("id", "copies", "vector", F.posexplode("close").alias("rank", "cluster"))
+    members = placed.select("id", "copies", "vector", F.col("close")[0].alias("main"), F.explode("close").alias("cluster"))
     sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
     members = cut_lineage(members.join(sizes, "cluster").select(
-        "id", "copies", "vector", (F.col("rank") == 0).alias("main"), "cluster",
+        "id", "copies", "vector", "main", "cluster",
         F.pmod(F.xxhash64("id"), "shards").cast("int").alias("shard")))
     graph = members.select("id", "vector", "cluster", "shard").groupBy("cluster", "shard").applyInPandas(
         _build, "id long, near array<long>")
     united = graph.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
     members = cut_lineage(members.join(united, "id"))
+    every = False
     while True:
-        asked = vectors.select("id", "vector", F.explode(_nearest(centres, probes)("vector")).alias("cluster")).join(
-            sizes, "cluster").select(F.col("id").alias("query"), F.col("vector").alias("target"),
+        asked = vectors.select("id", "vector", _nearest(centres, probes)("vector").alias("visits")).select(
+            "*", F.explode("visits").alias("cluster")).join(
+            sizes, "cluster").select(F.col("id").alias("query"), F.col("vector").alias("target"), "visits",
                              F.col("cluster").alias("in_cluster"), F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("in_shard"))
         found = cut_lineage(members.groupBy("cluster", "shard").cogroup(
             asked.groupBy("in_cluster", "in_shard")).applyInPandas(
-            _search(least), "id long, links long, root long"))
+            _search(least, every), "id long, links long, root long"))
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
-        got = dict(map(tuple, links.where(F.col("id").isin(list(true))).collect()))
-        if probes == count or sum(got.values()) >= recall * sum(true.values()):
+        if every and probes == count or not len(true):
+            break
+        audited = vectors.sparkSession.createDataFrame(pd.DataFrame({"id": true.index}), "id long")
+        got = links.join(F.broadcast(audited), "id").toPandas()
+        if least_recall(true, got.set_index("id")["links"]) >= recall:
             break
-        probes = min(2 * probes, count)
+        # The walk may miss lone pairs: compare all in the clusters first, then visit more.
+        every, probes = True, min(2 * probes, count) if every else probes
     joined = components(found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))
     done = (vectors.join(links, "id").join(joined, "id", "left")
             .select("vector", (F.col("links") + F.col("copies") - 1).alias("n_links"),

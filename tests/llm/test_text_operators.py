@@ -97,6 +97,28 @@ def test_near_vectors_match_brute_force(spark):
     assert all(got[i][0] <= near[i].sum() - 1 for i in range(300))
 
 
+def test_a_large_group_does_not_hide_lost_pairs(spark, monkeypatch):
+    import numpy as np
+    # As with many vectors: over a hundred clusters, fitted on a small part.
+    monkeypatch.setattr(vectors, "CLUSTER", 25)
+    monkeypatch.setattr(vectors, "SAMPLE", 200)
+    draw = np.random.default_rng(5)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+    one, aside = unit(draw.normal(size=(2500, 64))), draw.normal(size=(200, 64))
+    aside = unit(aside - (aside * one[:200]).sum(1, keepdims=True) * one[:200])
+    other = 0.91 * one[:200] + (1 - 0.91 ** 2) ** 0.5 * aside  # pairs (i, 2500 + i)
+    group = unit(draw.normal(size=64) + draw.normal(size=(90, 64)) * 0.01)
+    rows = [(i, [float(v) for v in row]) for i, row in enumerate(np.concatenate([one, other, group]))]
+    got = {r.id: (r.n_links, r.component) for r in vectors.near_copies(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    found = sum(got[i][0] + got[2500 + i][0] for i in range(200))
+    assert found >= 0.96 * 400, found
+    assert sum(got[2500 + i][1] == i for i in range(200)) >= 0.96 * 200
+    assert sum(got[i][0] for i in range(2700, 2790)) >= 0.96 * 90 * 89
+
+
 def test_pseudonyms_keep_format_and_link(spark):
     # Made-up personal data.
     text = ("mail jo.doe7@example.com or +1 (415) 555-2671, card 4539 1488 0343 6467, born 1984-02-29, "
