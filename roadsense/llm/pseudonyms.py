@@ -26,15 +26,21 @@ DIGITS, SMALL, CAPITAL, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDE
 #: First and last day of the dates that are permuted.
 DAYS = (date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal())
 
-FOUND = re.compile(r"""
-    (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}\b)
-  | (?P<access>\bAKIA[A-Z0-9]{16}\b)
-  | (?P<secret>\b(?:password|passwd|token|secret|api_key)\b["']?\s{0,3}[=:]\s{0,3}["']?[A-Za-z0-9+/_-]{8,})
-  | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d))
+#: Data that a phone or card number before it must not run into.
+_BYTE = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+OTHER = (rf"(?<![\d.]){_BYTE}(?:\.{_BYTE}){{3}}(?![\d.]*\d)|(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])"
+         r"|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])")
+CARD = r"(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?![ -]?\d)"
+
+FOUND = re.compile(rf"""
+    (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{{2,}}\b)
+  | (?P<access>\bAKIA[A-Z0-9]{{16}}\b)
+  | (?P<secret>\b(?:password|passwd|token|secret|api_key)\b["']?\s{{0,3}}[=:]\s{{0,3}}["']?[A-Za-z0-9+/_-]{{8,}})
+  | (?P<address>(?<![\d.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?![\d.]*\d))
   | (?P<day>(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-]))
-  | (?P<phone>(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d))
-  | (?P<social>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
-  | (?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))
+  | (?P<phone>(?<![\w+])\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?(?!{OTHER}|{CARD})\d{{2,4}}){{2,4}}(?!\d))
+  | (?P<social>(?<![\d-])\d{{3}}-\d{{2}}-\d{{4}}(?![\d-]))
+  | (?P<card>(?<![\d-])\d(?:[ -]?(?!{OTHER})\d){{12,18}}(?![\d-]))
 """, re.VERBOSE)
 
 
@@ -147,18 +153,35 @@ KINDS: dict[str, Callable[[str, bytes], str | None]] = {
     "phone": _phone, "social": _social, "card": _card}
 
 
+def _ends(match: re.Match) -> list[int]:
+    """Where the data found may end: a phone or card number may have swallowed
+    other numbers after it.  Most card numbers have 16 digits."""
+    ends = [match.end()]
+    if match.lastgroup in ("phone", "card"):
+        size = {match.start() + part.end(): sum(c in DIGITS for c in match[0][:part.end()])
+                for part in re.finditer(r"\d+", match[0])}
+        least = 8 if match.lastgroup == "phone" else 13
+        ends = sorted((end for end, n in size.items() if n >= least), reverse=True)
+        if match.lastgroup == "card":
+            ends.sort(key=lambda end: size[end] != 16)
+    return ends
+
+
 def pseudonymised(text: str | None, key: bytes) -> tuple[str | None, int]:
     """``text`` with pseudonyms, and how many."""
     if not text:
         return text, 0
-    count = 0
-
-    def replaced(match):
-        nonlocal count
-        new = KINDS[match.lastgroup](match[0], key)
-        count += new is not None
-        return match[0] if new is None else new
-    return FOUND.sub(replaced, text), count
+    count, done, at, out = 0, 0, 0, []
+    while match := FOUND.search(text, at):
+        start = match.start()
+        at = start + 1  # what is refused may hide other data
+        for end in _ends(match):
+            new = KINDS[match.lastgroup](text[start:end], key)
+            if new is not None:
+                out += text[done:start], new
+                count, done, at = count + 1, end, end
+                break
+    return "".join(out) + text[done:], count
 
 
 def pseudonyms(text: Column, key: bytes) -> Column:

@@ -133,6 +133,19 @@ def test_pseudonyms_keep_format_and_link(spark):
     assert (got[3].text, got[4].text, got[5].text) == (None, "", "plain 2.0 text")
 
 
+def test_numbers_in_a_row_are_replaced_one_by_one():
+    # Made-up personal data.
+    phone, card = "+1 (826) 555-4081", "4539 1488 0343 6467"
+    alone = {v: pseudonyms.pseudonymised(v, b"k")[0] for v in (
+        phone, card, "190.137.223.204", "10.20.30.40", "1984-02-29", "123-45-6789")}
+    assert all(v != new for v, new in alone.items())
+    for first in (phone, card):
+        for then in alone:
+            assert pseudonyms.pseudonymised(f"{first} {then}", b"k") == (f"{alone[first]} {alone[then]}", 2)
+    assert pseudonyms.pseudonymised(f"{card} 12", b"k") == (f"{alone[card]} 12", 1)
+    assert pseudonyms.pseudonymised(f"12 34 {phone} 5678 90", b"k")[0].startswith(f"12 34 {alone[phone][:3]}")
+
+
 def test_permutation_has_no_collisions():
     seen = {tuple(pseudonyms.permuted([a, b, c], [10, 26, 5], b"k", "x")) for a in range(10) for b in range(26) for c in range(5)}
     assert len(seen) == 1300
