@@ -35,7 +35,7 @@ CARD = r"(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?![ -]?\d)"
 FOUND = re.compile(rf"""
     (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{{2,}}\b)
   | (?P<access>\bAKIA[A-Z0-9]{{16}}\b)
-  | (?P<secret>\b(?:password|passwd|token|secret|api_key)\b["']?\s{{0,3}}[=:]\s{{0,3}}["']?[A-Za-z0-9+/_-]{{8,}})
+  | (?P<secret>(?<![^\W_])(?i:password|passwd|token|secret|api_key)\b["']?\s{{0,3}}[=:]\s{{0,3}}["']?[A-Za-z0-9+/_-]{{8,}})
   | (?P<address>(?<![\d.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?![\d.]*\d))
   | (?P<day>(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-]))
   | (?P<phone>(?<![\w+])\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?(?!{OTHER}|{CARD})\d{{2,4}}){{2,4}}(?!\d))
@@ -100,7 +100,11 @@ def _access(text, key):
 
 def _secret(text, key):
     value = re.search(r"[A-Za-z0-9+/_-]+$", text)[0]
-    return text[:-len(value)] + _spelt(value, key, "secret", all(c in HEX for c in value))
+    if all(c in HEX.upper() for c in value) and value != value.lower():
+        new = _spelt(value.lower(), key, "secret", True).upper()
+    else:
+        new = _spelt(value, key, "secret", all(c in HEX for c in value))
+    return text[:-len(value)] + new
 
 
 def _address(text, key):

@@ -146,6 +146,14 @@ def test_numbers_in_a_row_are_replaced_one_by_one():
     assert pseudonyms.pseudonymised(f"12 34 {phone} 5678 90", b"k")[0].startswith(f"12 34 {alone[phone][:3]}")
 
 
+def test_secret_names_in_any_case_and_with_prefix():
+    # Made-up secrets.
+    for name in ("token", "TOKEN", "Password", "access_token", "DB_PASSWORD", "x-api_key"):
+        new, count = pseudonyms.pseudonymised(f'{name} = "9233A8EC01BD77F0"', b"k")
+        assert count == 1 and re.fullmatch(f'{name} = "[0-9A-F]{{16}}"', new) and "9233A8EC" not in new
+    assert pseudonyms.pseudonymised("mytoken = 9233A8EC01BD77F0", b"k")[1] == 0
+
+
 def test_permutation_has_no_collisions():
     seen = {tuple(pseudonyms.permuted([a, b, c], [10, 26, 5], b"k", "x")) for a in range(10) for b in range(26) for c in range(5)}
     assert len(seen) == 1300
