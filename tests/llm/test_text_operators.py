@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadsense.llm import (archives, chats, decontamination, line_dedup, pseudonyms, quality,
                            sharding, similar_sets, vectors)
 
@@ -79,6 +80,16 @@ def test_similar_sets_match_brute_force(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_unrelated_documents_that_share_an_id_stay(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, "red green blue"), (None, "one two three"), (7, "up and down"), (7, "left or right"), (8, long),
+            (8, long + " more"), (9, long), (10, None), (10, "")]
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs(spark, rows), "").collect()
+    texts = [r.text for r in kept]
+    assert {(r.doc_id, r.text) for r in kept} >= {*rows[:4], *rows[7:]}
+    assert len(texts) == 7 and sum((t or "").startswith("w0") for t in texts) == 1
+
+
 def test_near_vectors_match_brute_force(spark):
     import numpy as np
     draw = np.random.default_rng(3)
