@@ -5,12 +5,15 @@ Each function takes (spark, tables_dir) and returns a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadsense.llm import archives, chats, decontamination, line_dedup, pseudonyms, quality, segmentation, sharding, similar_sets, vectors
+from roadsense.llm import (archives, chats, decontamination, divergence, line_dedup, prefix_trie, pseudonyms, quality,
+                           segmentation, sharding, similar_sets, vectors)
 
 #: Shards of the document store.
 SHARDS = 8
@@ -142,3 +145,39 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     that it belongs to."""
     found = similar_sets.similar_groups(_table(spark, tables_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and by which terms."""
+    return divergence.source_divergences(_table(spark, tables_dir, "documents"))
+
+
+def trie_digests(conversations: DataFrame) -> DataFrame:
+    """Each node of the prefix trie of ``conversations`` (see
+    :func:`~roadsense.llm.prefix_trie.prefix_trie`), with a digest of the ids that
+    end there."""
+    nodes, ends = prefix_trie.prefix_trie(conversations)
+
+    def digests(batches):
+        # Pieces of a node follow each other, so none needs to be held.
+        node, digest = None, None
+        for batch in batches:
+            done = []
+            for key, text in zip(batch.column("node").to_pylist(), batch.column("text").to_pylist()):
+                if key == node:
+                    digest.update(b",")
+                else:
+                    done += [(node, digest.hexdigest())] if node is not None else []
+                    node, digest = key, hashlib.sha256()
+                digest.update(text.encode())
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in done], pa.binary()),
+                                              pa.array([d for _, d in done], pa.string())], ["node", "digest"])
+        if node is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([node], pa.binary()), pa.array([digest.hexdigest()])], ["node", "digest"])
+    pieces = (ends.select("node", F.col("ends")[0].alias("start"), F.array_join("ends", ",").alias("text"))
+              .repartition("node").sortWithinPartitions("node", "start").select("node", "text"))
+    told = pieces.mapInArrow(digests, "node binary, digest string")
+    return nodes.join(told, "node", "left").select(
+        F.col("first").alias("conv_id"), "depth", F.col("parent").alias("parent_conv_id"), "n_convs", "n_children",
+        "n_leaves", F.col("saved").alias("saved_tokens"),
+        F.coalesce("digest", F.sha2(F.lit(b""), 256)).alias("ends_sha256"))
