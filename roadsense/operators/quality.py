@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadsense.functions.columns import REPORT_COLUMNS, SEGMENT_METRES
-from roadsense.operators.sequence import chunked_checkpoint, keyed_history, previous, running
+from roadsense.operators.section import SECTION_MAX_GAP_S, average_speed_mph
+from roadsense.operators.sequence import chunked_checkpoint, keyed_history, previous, running, tied_chunks
 from roadsense.operators.trajectory import EVENT_ORDER, TRAJECTORY_KEY
 
 LATE_ALLOWANCE_S = 30
@@ -68,6 +69,24 @@ def report_gap_profile(reports: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("pairs")))
 
 
+def speed_sensor_check(reports: DataFrame, max_gap_s: int = SECTION_MAX_GAP_S) -> DataFrame:
+    """Per vehicle, how far its reported speeds are from those that its
+    positions imply: ``vid, compared, mean_diff, max_diff`` (mph).
+
+    A report is compared with the last one of its trajectory at an earlier
+    time, if that is at most ``max_gap_s`` before it; reports at one time share
+    that predecessor.  Reports without a speed are not compared.
+    """
+    base = reports.select(*TRAJECTORY_KEY, "time", "seq", "pos", "spd")
+    before = running(tied_chunks(base, TRAJECTORY_KEY, "time"), TRAJECTORY_KEY, "time",
+                     F.struct("time", "seq", "pos"), "before", how="max", strictly_before=True)
+    implied = average_speed_mph(F.col("before.pos"), F.col("pos"), F.col("before.time"), F.col("time"))
+    return (before.where(F.col("spd").isNotNull() & (F.col("time") - F.col("before.time") <= max_gap_s))
+            .select("vid", F.abs(F.col("spd") - implied).alias("diff"))
+            .groupBy("vid").agg(F.count(F.lit(1)).alias("compared"), F.avg("diff").alias("mean_diff"),
+                                F.max("diff").alias("max_diff")))
+
+
 def report_quality_profile(reports: DataFrame) -> DataFrame:
     """Per column of the report table: rows, nulls, distinct non-null values,
     smallest and largest value.

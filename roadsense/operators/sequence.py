@@ -127,6 +127,15 @@ def chunked_checkpoint(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return _checkpoint_keeping_partitioning(chunked)
 
 
+def tied_chunks(df: DataFrame, keys: Sequence[str], order: str,
+                parts: int | None = None) -> DataFrame:
+    """Chunks for :func:`running` in which rows of a key that tie on ``order``
+    are never apart, so that ``strictly_before`` is exact for them."""
+    chunks = chunked_checkpoint(df, keys, [order], parts)
+    edges = _edge_keys(chunks, keys).select(*keys, CHUNK).distinct().withColumn(EDGE, F.lit(True))
+    return _attach(chunks, edges, keys).withColumn(EDGE, F.coalesce(EDGE, F.lit(False)))
+
+
 def keyed_history(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   cols: Sequence[str], depth: int = 1,
                   parts: int | None = None) -> DataFrame:

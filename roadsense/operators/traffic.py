@@ -122,6 +122,32 @@ def alert_counts_by_window(alerts: DataFrame, width_s: int = ALERT_WINDOW_S) ->
 def render_alert_lines(speed: DataFrame, section: DataFrame, stop: DataFrame) -> DataFrame:
     """Every alert as one headerless comma-separated line: ``kind, line``."""
     return (speed.select(F.lit("speed").alias("kind"), render_speed().alias("line"))
-            .unionByName(section.select(F.lit("section").alias("kind"),
-                                        render_section().alias("line")))
+            .unionByName(tracked_alert_lines(section, stop)))
+
+
+def tracked_alert_lines(section: DataFrame, stop: DataFrame) -> DataFrame:
+    """The lines of the alerts that come from several reports of a vehicle."""
+    return (section.select(F.lit("section").alias("kind"), render_section().alias("line"))
             .unionByName(stop.select(F.lit("stop").alias("kind"), render_stop().alias("line"))))
+
+
+def corrections(given: DataFrame, right: DataFrame) -> DataFrame:
+    """What turns the rows ``given`` into the ``right`` ones, both with the same
+    columns and repeated rows counting each.
+
+    Adds ``change`` (``add`` or ``withdraw``) and ``copies``, how many of the
+    row.  One grouping of signed counts; equal rows cancel out before the
+    shuffle as far as they meet in a task.
+    """
+    signed = given.withColumn("_n", F.lit(-1)).unionByName(right.withColumn("_n", F.lit(1)))
+    return (signed.groupBy(*given.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+            .withColumn("change", F.when(F.col("_n") > 0, F.lit("add")).otherwise(F.lit("withdraw")))
+            .withColumn("copies", F.abs("_n")).drop("_n"))
+
+
+def origin_destination_matrix(trips: DataFrame) -> DataFrame:
+    """Trips and their mean duration for each pair of segments: ``xway, dir,
+    from_seg, to_seg, trips, mean_duration_s``."""
+    return (trips.groupBy("xway", "dir", "from_seg", "to_seg")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.avg(F.col("end_time") - F.col("start_time")).alias("mean_duration_s")))

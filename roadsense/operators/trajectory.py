@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadsense.operators.sequence import keyed_history, previous
+from roadsense.operators.sequence import keyed_history, previous, running
 
 # Key of a trajectory: one vehicle on one expressway in one direction.
 TRAJECTORY_KEY = ("vid", "xway", "dir")
@@ -54,3 +54,16 @@ def last_n_reports(reports: DataFrame, n: int = 4, keys: Sequence[str] = STOP_KE
         F.least(F.col("rank"), F.lit(n)).cast("int").alias("n_in_window"),
         F.least(*positions).alias("min_pos"),
         F.greatest(*positions).alias("max_pos"))
+
+
+def trips(reports: DataFrame, max_gap_s: int = 90) -> DataFrame:
+    """Every trip: a maximal run of a trajectory's reports without a silence of
+    more than ``max_gap_s`` seconds.  Columns: the key, ``trip_no``,
+    ``from_seg``, ``to_seg`` (as first and last reported), ``start_time`` and
+    ``end_time``."""
+    base = reports.select(*TRAJECTORY_KEY, *EVENT_ORDER, "seg")
+    h = keyed_history(base, TRAJECTORY_KEY, EVENT_ORDER, ["time"])
+    starts = F.coalesce(F.col("time") - previous("time") > max_gap_s, F.lit(True)).cast("int")
+    return (running(h, TRAJECTORY_KEY, "rank", starts, "trip_no").groupBy(*TRAJECTORY_KEY, "trip_no")
+            .agg(F.min_by("seg", "rank").alias("from_seg"), F.max_by("seg", "rank").alias("to_seg"),
+                 F.min("time").alias("start_time"), F.max("time").alias("end_time")))

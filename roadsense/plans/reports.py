@@ -27,10 +27,13 @@ from roadsense.operators.section import (
 from roadsense.operators.speed import speed_alerts as _speed_alerts
 from roadsense.operators.stops import stop_alerts as _stop_alerts
 from roadsense.operators.stops import stop_episode_zones as _stop_episode_zones
+from roadsense.operators.stops import stop_incidents as _stop_incidents
 from roadsense.operators.stops import stop_episodes as _stop_episodes
 from roadsense.operators.trajectory import (
     ARRIVAL_ORDER,
+    EVENT_ORDER,
     last_n_reports as _last_n_reports,
+    trips,
     vehicle_trajectories as _vehicle_trajectories,
 )
 from roadsense.session import work_path
@@ -90,6 +93,11 @@ def stop_episode_zones(spark: SparkSession, tables: str) -> DataFrame:
     return _stop_episode_zones(read_reports(spark, tables), zones)
 
 
+def stop_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    """Stops that overlap in time on one stretch of road, merged to incidents."""
+    return _stop_incidents(read_reports(spark, tables))
+
+
 def section_speed_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Section control over segments 52 to 56: traversals above 60 mph."""
     return section_alerts(read_reports(spark, tables)).select(*SECTION_ALERT_COLUMNS)
@@ -198,6 +206,12 @@ def report_gap_profile(spark: SparkSession, tables: str) -> DataFrame:
     return quality.report_gap_profile(read_reports(spark, tables))
 
 
+def speed_sensor_check(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each vehicle's reported speeds are from those that its
+    positions imply."""
+    return quality.speed_sensor_check(read_reports(spark, tables))
+
+
 def report_quality_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Rows, nulls, distinct values and range of every report column."""
     return quality.report_quality_profile(read_reports(spark, tables))
@@ -225,6 +239,11 @@ def segment_speed_profile(spark: SparkSession, tables: str) -> DataFrame:
     return traffic.segment_speed_profile(read_reports(spark, tables))
 
 
+def origin_destination_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips from each segment to each other, and how long they take."""
+    return traffic.origin_destination_matrix(trips(read_reports(spark, tables)))
+
+
 def speeding_hotspots(spark: SparkSession, tables: str) -> DataFrame:
     """Reports and speeding reports per expressway, direction and segment."""
     return traffic.speeding_hotspots(read_reports(spark, tables))
@@ -261,6 +280,16 @@ def render_alert_lines(spark: SparkSession, tables: str) -> DataFrame:
     return traffic.render_alert_lines(*_all_alerts(spark, tables))
 
 
+def alert_correction_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Alert lines to add to those raised in arrival order, and lines to
+    withdraw, now that late reports are in their place in event time."""
+    reports = read_reports(spark, tables)
+    live, final = (traffic.tracked_alert_lines(
+        section_alerts(reports, order=order), _stop_alerts(reports, order=order))
+        for order in (ARRIVAL_ORDER, EVENT_ORDER))
+    return traffic.corrections(live, final)
+
+
 def alert_sink_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     """Write the three alert kinds as prefixed CSV part files, each kind in
     its own folder, and read every written line back."""

@@ -62,6 +62,21 @@ SELECT vid, xway, seg, dir, min(pos) AS pos, arg_min(time, rn) AS start_time,
 FROM r GROUP BY vid, xway, seg, dir, run HAVING count(*) >= 4
 """
 
+# Every second that an episode covers, and the stretches of such seconds.
+STOP_INCIDENTS_SQL = f"""
+WITH e AS ({STOP_EPISODES_SQL}),
+s AS (SELECT DISTINCT xway, dir, seg, unnest(range(start_time, end_time + 1)) AS t FROM e),
+-- Neighbouring seconds are joined only if one episode covers both.
+j AS (SELECT DISTINCT xway, dir, seg, unnest(range(start_time, end_time)) AS t FROM e),
+b AS (SELECT s.*, sum(CASE WHEN j.t IS NULL THEN 1 ELSE 0 END)
+             OVER (PARTITION BY s.xway, s.dir, s.seg ORDER BY s.t) AS incident
+      FROM s LEFT JOIN j ON j.xway = s.xway AND j.dir = s.dir AND j.seg = s.seg AND j.t = s.t - 1)
+SELECT e.xway, e.dir, e.seg, min(e.start_time) AS start_time, max(e.end_time) AS end_time,
+       count(*) AS episodes, count(DISTINCT e.vid) AS vehicles, min(e.pos) AS min_pos, max(e.pos) AS max_pos
+FROM e JOIN b ON b.xway = e.xway AND b.dir = e.dir AND b.seg = e.seg AND b.t = e.start_time
+GROUP BY e.xway, e.dir, e.seg, b.incident
+"""
+
 STOP_EPISODE_ZONES_SQL = f"""
 SELECT z.zone_id, e.*
 FROM ({STOP_EPISODES_SQL}) e
@@ -300,6 +315,39 @@ RENDER_ALERT_LINES_SQL = (
     "printf('%.2f', avg_spd)) FROM ca "
     "UNION ALL SELECT 'stop', concat_ws(',', time1, time2, vid, xway, seg, dir, pos) FROM pa")
 
+ALERT_CORRECTION_JOB_SQL = f"""
+WITH live AS (
+  SELECT 'section' AS kind, concat_ws(',', time1, time2, vid, xway, dir, printf('%.2f', avg_spd)) AS line
+  FROM ({SECTION_SPEED_ALERTS_ARRIVAL_ORDER_SQL})
+  UNION ALL SELECT 'stop', concat_ws(',', time1, time2, vid, xway, seg, dir, pos) FROM ({STOP_ALERTS_ARRIVAL_ORDER_SQL})),
+final AS (SELECT kind, line FROM ({RENDER_ALERT_LINES_SQL}) WHERE kind <> 'speed'),
+d AS (SELECT kind, line, 'add' AS change FROM (SELECT * FROM final EXCEPT ALL SELECT * FROM live)
+      UNION ALL SELECT kind, line, 'withdraw' FROM (SELECT * FROM live EXCEPT ALL SELECT * FROM final))
+SELECT kind, line, change, count(*) AS copies FROM d GROUP BY ALL
+"""
+
+# The last report of each time is the predecessor of all at the next time.
+SPEED_SENSOR_CHECK_SQL = """
+WITH t AS (SELECT vid, xway, dir, time, arg_max(pos, seq) AS pos FROM position_reports GROUP BY ALL),
+p AS (SELECT vid, xway, dir, time, lag(time) OVER k AS ptime, lag(pos) OVER k AS ppos
+      FROM t WINDOW k AS (PARTITION BY vid, xway, dir ORDER BY time)),
+d AS (SELECT vid, abs(spd - abs(r.pos - ppos) / (time - ptime) * 2.2369362920544) AS diff
+      FROM position_reports r JOIN p USING (vid, xway, dir, time)
+      WHERE spd IS NOT NULL AND time - ptime <= 31)
+SELECT vid, count(*) AS compared, avg(diff) AS mean_diff, max(diff) AS max_diff FROM d GROUP BY vid
+"""
+
+ORIGIN_DESTINATION_MATRIX_SQL = """
+WITH o AS (
+  SELECT *, row_number() OVER k AS rn, CASE WHEN time - lag(time) OVER k <= 90 THEN 0 ELSE 1 END AS opens
+  FROM position_reports WINDOW k AS (PARTITION BY vid, xway, dir ORDER BY time, seq)),
+t AS (SELECT *, sum(opens) OVER (PARTITION BY vid, xway, dir ORDER BY rn) AS trip FROM o),
+g AS (SELECT vid, xway, dir, trip, arg_min(seg, rn) AS from_seg, arg_max(seg, rn) AS to_seg,
+             max(time) - min(time) AS took FROM t GROUP BY ALL)
+SELECT xway, dir, from_seg, to_seg, count(*) AS trips, avg(took) AS mean_duration_s
+FROM g GROUP BY xway, dir, from_seg, to_seg
+"""
+
 # Line validity: trim blanks, tabs and carriage returns; at least eight
 # comma-separated fields; each of the first eight, trimmed of blanks and
 # tabs, an optional sign and ASCII digits within the 32-bit range.
