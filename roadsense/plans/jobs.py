@@ -29,7 +29,9 @@ from roadsense.functions.columns import (
 from roadsense.operators.section import section_alerts
 from roadsense.operators.speed import speed_alerts
 from roadsense.operators.stops import stop_alerts
+from roadsense.operators.traffic import ALERT_WINDOW_S
 from roadsense.sources.ingest import TYPED_LINE_COLUMNS, file_summary, parse_lines
+from roadsense.sources.published import publications, publish
 from roadsense.sources.sink import write_alerts
 from roadsense.sources.text import scan_lines
 
@@ -121,3 +123,32 @@ def all_detectors_job(spark: SparkSession, input_dir: str, output_dir: str) -> D
             .unionByName(section.select(F.lit("section").alias("kind"),
                                         render_section().alias("line")))
             .unionByName(stop.select(F.lit("stop").alias("kind"), render_stop().alias("line"))))
+
+
+def publish_alerts(spark: SparkSession, root: str, alerts: dict[str, DataFrame], window_start: int,
+                   width_s: int = ALERT_WINDOW_S) -> bool:
+    """Publish the alerts of one window of event time as headerless CSV part
+    files that readers see all at once.
+
+    ``alerts`` maps kinds to alerts; those of one report count by its time, the
+    others by the time of their last report.  A window that is published already
+    is left as it is.
+    """
+    def write(folder: str) -> None:
+        for kind, rows in alerts.items():
+            at = F.col("time" if kind == "speed" else "time2")
+            write_alerts(rows.where(at.between(window_start, window_start + width_s - 1)),
+                         f"{folder}/{ALERT_PREFIXES[kind]}", kind)
+    return publish(spark, root, f"window-{window_start:012d}", write)
+
+
+def published_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every line that readers see: ``window_start, kind, line``."""
+    kinds = {prefix: kind for kind, prefix in ALERT_PREFIXES.items()}
+    files = [f for p in publications(spark, root) for f in p.files]
+    lines = (spark.read.text(files).select("value", F.col("_metadata.file_path").alias("path"))
+             if files else spark.createDataFrame([], "value string, path string"))
+    prefix = F.regexp_extract("path", r"/([^/-]+)-[^/]*$", 1)
+    return lines.select(F.regexp_extract("path", r"/window-([0-9]+)/", 1).cast("int").alias("window_start"),
+                        F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair])[prefix].alias("kind"),
+                        F.col("value").alias("line"))

@@ -36,6 +36,7 @@ from roadsense.operators.trajectory import (
     trips,
     vehicle_trajectories as _vehicle_trajectories,
 )
+from roadsense.plans.jobs import publish_alerts, published_alerts
 from roadsense.session import work_path
 from roadsense.sources.ingest import file_summary, invalid_lines, lenient_ingest, parse_lines
 from roadsense.sources.sink import read_alert_files, write_alerts
@@ -290,6 +291,18 @@ def alert_correction_job(spark: SparkSession, tables: str) -> DataFrame:
     return traffic.corrections(live, final)
 
 
+def alert_publication_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish all alerts, one window of 15 minutes after the other, and return
+    what readers see after the last."""
+    root = work_path(spark, "publications")
+    alerts = {kind: _written(rows, f"{root}/alerts/{kind}")
+              for kind, rows in zip(("speed", "section", "stop"), _all_alerts(spark, tables))}
+    last = read_reports(spark, tables).agg(F.max("time")).first()[0]
+    for start in range(0, (last if last is not None else -1) + 1, traffic.ALERT_WINDOW_S):
+        publish_alerts(spark, f"{root}/published", alerts, start)
+    return published_alerts(spark, f"{root}/published")
+
+
 def alert_sink_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     """Write the three alert kinds as prefixed CSV part files, each kind in
     its own folder, and read every written line back."""

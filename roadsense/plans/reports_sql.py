@@ -315,6 +315,13 @@ RENDER_ALERT_LINES_SQL = (
     "printf('%.2f', avg_spd)) FROM ca "
     "UNION ALL SELECT 'stop', concat_ws(',', time1, time2, vid, xway, seg, dir, pos) FROM pa")
 
+_SPEED_LINE_TIME, _TRACKED_LINE_TIME = (
+    f"CAST(floor(CAST(split_part(line, ',', {n}) AS INTEGER) / 900) * 900 AS INTEGER)" for n in (1, 2))
+ALERT_PUBLICATION_JOB_SQL = f"""
+SELECT CASE WHEN kind = 'speed' THEN {_SPEED_LINE_TIME} ELSE {_TRACKED_LINE_TIME} END AS window_start, kind, line
+FROM ({RENDER_ALERT_LINES_SQL})
+"""
+
 ALERT_CORRECTION_JOB_SQL = f"""
 WITH live AS (
   SELECT 'section' AS kind, concat_ws(',', time1, time2, vid, xway, dir, printf('%.2f', avg_spd)) AS line
