@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsense.functions.columns import MPH_PER_METRE_PER_SECOND
@@ -58,16 +58,6 @@ STANDARD_ZONE = Zone(1, SECTION_LO, SECTION_HI)
 Zones = Sequence[Zone] | DataFrame
 
 
-def zones_from_table(zones: DataFrame) -> list[Zone]:
-    """The zones of a table as a list, for the streaming detectors, which ship
-    all of them with every task.  Batch functions take the table itself."""
-    rows = zones.select("zone_id", "xway", "lo_seg", "hi_seg", "limit_mph", "max_gap_s").collect()
-    return [Zone(zone_id=int(r.zone_id), lo_seg=int(r.lo_seg), hi_seg=int(r.hi_seg),
-                 limit_mph=float(r.limit_mph),
-                 max_gap_s=None if r.max_gap_s is None else int(r.max_gap_s),
-                 xway=None if r.xway is None else int(r.xway)) for r in rows]
-
-
 def zone_array(zones: Sequence[Zone]) -> Column:
     """The zones as an array of structs ``(zone_id, xway, lo, hi, limit, gap)``."""
     if not zones:
@@ -84,22 +74,28 @@ def zone_array(zones: Sequence[Zone]) -> Column:
                               lit(z.max_gap_s, "int").alias("gap")) for z in zones])
 
 
-def in_zones(rows: DataFrame, zones: Zones) -> DataFrame:
-    """Each of ``rows`` (with ``seg`` and ``xway``) once for every zone that it
-    lies in, the zone as the struct ``z`` of :func:`zone_array`.
-
-    An equi-join on the segment, so the cost follows the matches; Spark sends
-    the zones to every task if they are small.
-    """
+def covered_segments(spark: SparkSession, zones: Zones) -> DataFrame:
+    """Each zone, as the struct ``z`` of :func:`zone_array`, once for every
+    segment ``_zone_seg`` in it."""
     if isinstance(zones, DataFrame):
         table = zones.select(
             F.col("zone_id").cast("long"), F.col("xway").cast("int"), F.col("lo_seg").cast("int").alias("lo"),
             F.col("hi_seg").cast("int").alias("hi"), F.col("limit_mph").cast("double").alias("limit"),
             F.col("max_gap_s").cast("int").alias("gap"))
     else:
-        table = rows.sparkSession.range(1).select(F.inline(zone_array(zones)))
-    covered = table.where("lo <= hi").select(
+        table = spark.range(1).select(F.inline(zone_array(zones)))
+    return table.where("lo <= hi").select(
         F.struct("*").alias("z"), F.explode(F.sequence("lo", "hi")).alias("_zone_seg"))
+
+
+def in_zones(rows: DataFrame, zones: Zones) -> DataFrame:
+    """Each of ``rows`` (with ``seg`` and ``xway``) once for every zone that it
+    lies in, the zone as the struct ``z`` of :func:`zone_array`.
+
+    An equi-join on the segment, so the cost follows the matches; Spark sends
+    the zones to every task if they are small.
+    """
+    covered = covered_segments(rows.sparkSession, zones)
     on_road = F.col("z.xway").isNull() | (F.col("z.xway") == F.col("xway"))
     return rows.join(covered, (F.col("seg") == F.col("_zone_seg")) & on_road).drop("_zone_seg")
 
