@@ -57,9 +57,10 @@ def paths(messages: DataFrame, tree: str, message: str, parent: str, score: str,
     while 2 ** (len(jumps) - 1) < most:
         onward = reach.select("tree", F.col("message").alias("up"), F.col("up").alias("next"),
                               F.col("sum").alias("more"))
-        reach = cut_lineage(reach.join(onward, ["tree", "up"], "left").select(
-            "tree", "message", F.col("next").alias("up"),
-            (F.col("sum") + F.coalesce("more", F.lit(0.0))).alias("sum")))
+        # What has reached its first message goes no further.
+        moved = reach.where("up IS NOT NULL").join(onward, ["tree", "up"]).select(
+            "tree", "message", F.col("next").alias("up"), (F.col("sum") + F.col("more")).alias("sum"))
+        reach = cut_lineage(reach.where("up IS NULL").unionByName(moved))
         jumps.append(reach.where("up IS NOT NULL"))
         if not jumps[-1].take(1):
             break
@@ -73,7 +74,8 @@ def paths(messages: DataFrame, tree: str, message: str, parent: str, score: str,
     for i, jump in reversed(list(enumerate(jumps))):
         up = path.join(jump.select("tree", "message", "up"), ["tree", "message"]).select(
             "tree", "leaf", "place", F.col("up").alias("message"), (F.col("back") + 2 ** i).alias("back"))
-        path = path.unionByName(up)
+        # Used twice in the next turn, whose plan would otherwise double.
+        path = cut_lineage(path.unionByName(up))
     return path
 
 
