@@ -90,11 +90,8 @@ def sampled_segmentations(spark: SparkSession, tables_dir: str, vocabulary: str
     """
     pieces = segmentation.read_pieces(vocabulary or default_vocabulary())
     docs = _table(spark, tables_dir, "documents")
-    sampled = docs.select("doc_id", "text", segmentation.sampled_pieces(
-        F.col("text"), F.xxhash64("doc_id"), pieces).alias("pieces"))
-    back = segmentation.decoded(F.col("pieces"), pieces)
-    return sampled.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
-                          (back == F.coalesce("text", F.lit(""))).alias("lossless"))
+    out = docs.select("doc_id", segmentation.checked_pieces(F.col("text"), F.xxhash64("doc_id"), pieces).alias("out"))
+    return out.select("doc_id", F.size("out.pieces").cast("long").alias("n_pieces"), "out.pieces", "out.lossless")
 
 
 def default_vocabulary() -> str:

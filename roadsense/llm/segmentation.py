@@ -26,7 +26,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from roadsense.llm.arrow_text import U, mix
 
@@ -190,15 +190,40 @@ def sampled_pieces(text: Column, key: Column, pieces: list[bytes | None],
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def sample(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        lattice = _lattice(vocabulary, temperature)
-        keys = keys.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(U)
-        found = [_sampled(part, keys[at:at + len(part)], lattice) for at, part in _slices(texts)]
-        counts = np.concatenate([[0], *(n for _, n in found)])
-        flat = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in found)])
-        return pa.ListArray.from_arrays(np.cumsum(counts).astype(np.int32), flat)
+        return _as_lists([found for _, *found in _drawn(texts, keys, _lattice(vocabulary, temperature))])
     return sample(text, key)
 
 
+def checked_pieces(text: Column, key: Column, pieces: list[bytes | None], temperature: float = 1.0) -> Column:
+    """Struct of ``pieces``, as :func:`sampled_pieces` draws them, and
+    ``lossless``, whether they spell the text."""
+    vocabulary = tuple(pieces)
+
+    @F.arrow_udf(StructType([StructField("pieces", ArrayType(IntegerType())), StructField("lossless", BooleanType())]))
+    def sample(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        parts, lossless = [], []
+        for part, ids, counts in _drawn(texts, keys, _lattice(vocabulary, temperature)):
+            spelt = [vocabulary[i] or b"" for i in ids.tolist()]
+            ends = np.cumsum(counts).tolist()
+            lossless += [b"".join(spelt[start:end])[1:] == text for text, start, end in zip(part, [0, *ends], ends)]
+            parts.append((ids, counts))
+        return pa.StructArray.from_arrays([_as_lists(parts), pa.array(lossless, pa.bool_())], ["pieces", "lossless"])
+    return sample(text, key)
+
+
+def _drawn(texts: pa.Array, keys: pa.Array, lattice: Lattice) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
+    """Slices of texts with their pieces and how many each text has."""
+    keys = keys.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(U)
+    for at, part in _slices(texts):
+        yield part, *_sampled(part, keys[at:at + len(part)], lattice)
+
+
+def _as_lists(parts: list) -> pa.Array:
+    counts = np.concatenate([[0], *(n for _, n in parts)])
+    flat = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in parts)])
+    return pa.ListArray.from_arrays(np.cumsum(counts).astype(np.int32), flat)
+
+
 def decoded(ids: Column, pieces: list[bytes | None]) -> Column:
     """The text that an array of piece ids spells; control pieces spell nothing."""
     vocabulary = [p or b"" for p in pieces]

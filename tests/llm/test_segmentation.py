@@ -24,4 +24,6 @@ def test_sampling_is_lossless_and_reproducible(spark, pieces):
         runs.append({r.id: r for r in out.select("*", segmentation.decoded(F.col("ids"), pieces).alias("back")).collect()})
     assert all(r.back == (r.text or "") for r in runs[0].values())
     assert all(runs[0][i].ids == runs[1][i].ids for i in runs[0])
+    checked = rows.select("id", segmentation.checked_pieces(F.col("text"), F.xxhash64("id"), pieces).alias("c")).collect()
+    assert all(r.c.lossless and r.c.pieces == runs[0][r.id].ids for r in checked)
     assert runs[0][7].ids != runs[0][15].ids  # another key, another draw
