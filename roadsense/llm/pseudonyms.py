@@ -27,20 +27,25 @@ DIGITS, SMALL, CAPITAL, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDE
 DAYS = (date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal())
 
 #: Data that a phone or card number before it must not run into.
-_BYTE = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-OTHER = (rf"(?<![\d.]){_BYTE}(?:\.{_BYTE}){{3}}(?![\d.]*\d)|(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])"
-         r"|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])")
-CARD = r"(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?![ -]?\d)"
+_BYTE = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+OTHER = (rf"(?<![0-9.]){_BYTE}(?:\.{_BYTE}){{3}}(?![0-9.]*[0-9])|(?<![0-9-])(?:19|20)[0-9][0-9]-[0-9][0-9]-[0-9][0-9](?![0-9-])"
+         r"|(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+CARD = r"(?<![0-9-])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![ -]?[0-9])"
+
+#: Country calling codes of one and of two digits; all others have three.
+SHORT_CODES = """1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58
+    60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98""".split()
 
 FOUND = re.compile(rf"""
     (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{{2,}}\b)
   | (?P<access>\bAKIA[A-Z0-9]{{16}}\b)
   | (?P<secret>(?<![^\W_])(?i:password|passwd|token|secret|api_key)\b["']?\s{{0,3}}[=:]\s{{0,3}}["']?[A-Za-z0-9+/_-]{{8,}})
-  | (?P<address>(?<![\d.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?![\d.]*\d))
-  | (?P<day>(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-]))
-  | (?P<phone>(?<![\w+])\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?(?!{OTHER}|{CARD})\d{{2,4}}){{2,4}}(?!\d))
-  | (?P<social>(?<![\d-])\d{{3}}-\d{{2}}-\d{{4}}(?![\d-]))
-  | (?P<card>(?<![\d-])\d(?:[ -]?(?!{OTHER})\d){{12,18}}(?![\d-]))
+  | (?P<address>(?<![0-9.])[0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}}(?![0-9.]*[0-9]))
+  | (?P<day>(?<![0-9-])(?:19|20)[0-9][0-9]-[0-9][0-9]-[0-9][0-9](?![0-9-]))
+  | (?P<phone>(?<![\w+])\+[0-9]{{1,3}}[ .-]?\(?[0-9]{{2,4}}\)?(?:[ .-]?(?!{OTHER}|{CARD})[0-9]{{2,4}}){{2,4}}(?![0-9]))
+  | (?P<social>(?<![0-9-])[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}(?![0-9-]))
+  | (?P<local>(?<![\w.+-])(?:\([2-9][0-9]{{2}}\)\ ?|[2-9][0-9]{{2}}-)[2-9][0-9]{{2}}-[0-9]{{4}}(?![\w-]))
+  | (?P<card>(?<![0-9-])[0-9](?:[ -]?(?!{OTHER})[0-9]){{12,18}}(?![0-9-]))
 """, re.VERBOSE)
 
 
@@ -129,13 +134,21 @@ def _day(text, key):
 
 def _phone(text, key):
     digits = [int(c) for c in text if c in DIGITS]
-    country = len(re.match(r"\+(\d+)", text)[1]) if not text[1:].isdigit() else 1
     if not 8 <= len(digits) <= 15:
         return None
+    number = "".join(map(str, digits))
+    country = next((n for n in (1, 2) if number[:n] in SHORT_CODES), 3)
     rest = digits[country:]
     return _refilled(text, digits[:country] + permuted(rest, [10] * len(rest), key, "phone"))
 
 
+def _local(text, key):
+    """A North American number without country code; it stays linked to the
+    same number with +1."""
+    digits = [int(c) for c in text if c in DIGITS]
+    return _refilled(text, permuted(digits, [10] * 10, key, "phone"))
+
+
 def _social(text, key):
     digits = [int(c) for c in text if c in DIGITS]
     if text[:3] in ("000", "666") or text[0] == "9" or text[4:6] == "00" or text[7:] == "0000":
@@ -154,7 +167,7 @@ def _card(text, key):
 #: For each kind of data, its pseudonym, or null if the text isn't valid.
 KINDS: dict[str, Callable[[str, bytes], str | None]] = {
     "email": _email, "access": _access, "secret": _secret, "address": _address, "day": _day,
-    "phone": _phone, "social": _social, "card": _card}
+    "phone": _phone, "local": _local, "social": _social, "card": _card}
 
 
 def _ends(match: re.Match) -> list[int]:
@@ -163,7 +176,7 @@ def _ends(match: re.Match) -> list[int]:
     ends = [match.end()]
     if match.lastgroup in ("phone", "card"):
         size = {match.start() + part.end(): sum(c in DIGITS for c in match[0][:part.end()])
-                for part in re.finditer(r"\d+", match[0])}
+                for part in re.finditer(r"[0-9]+", match[0])}
         least = 8 if match.lastgroup == "phone" else 13
         ends = sorted((end for end, n in size.items() if n >= least), reverse=True)
         if match.lastgroup == "card":
