@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadsense.llm.common import cut_lineage, small
+
 #: First four bytes of the frame that holds the dictionary, and of a plain frame.
 DICTIONARY_FRAME = 0x184D2A5D.to_bytes(4, "little")
 PLAIN_FRAME = 0xFD2FB528.to_bytes(4, "little")
@@ -43,8 +45,11 @@ def train_dictionary(pages: DataFrame, payload_col: str, size: int = 65_536, sam
     """A compression dictionary of ``size`` bytes from at most ``sample``
     payloads of up to ``longest`` bytes; empty where these are too few."""
     fit = (pages.select(F.col(payload_col).cast("binary").alias("b"))
-           .where(F.octet_length("b").between(64, longest)))
-    rows = [bytes(r.b) for r in fit.orderBy(F.xxhash64("b")).limit(sample).collect()]
+           .where(F.octet_length("b").between(64, longest)).withColumn("h", F.xxhash64("b")))
+    # Choose by hash first, so that only the chosen payloads travel.
+    chosen = fit.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
+    rows = [bytes(r.b) for r in fit.where(F.col("h") <= chosen).groupBy("h").agg(F.min("b").alias("b"))
+            .orderBy("h").collect()] if chosen is not None else []
     if len(rows) < 100 or sum(map(len, rows)) < 10 * size:
         return b""
     return zstandard.train_dictionary(size, rows).as_bytes()
@@ -77,11 +82,14 @@ def write_archives(pages: DataFrame, path: str, id_col: str, uri_col: str, paylo
                         F.coalesce(F.col(uri_col), F.lit("")).alias("uri"),
                         F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
-    firsts = (rows.where(F.octet_length("payload") >= least).groupBy("digest")
-              .agg(F.min("_order").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    rows = rows.join(firsts, "digest", "left").select(
-        "id", "uri", "payload", "digest",
-        F.when(F.col("first") != F.col("_order"), F.col("first").cast("string")).alias("first"))
+    # Copies are found from digests and ids; payloads move once, to their file.
+    digests = cut_lineage(rows.where(F.octet_length("payload") >= least).select("digest", "id", "_order"))
+    firsts = (digests.groupBy("digest").agg(F.min("_order").alias("first"), F.count("*").alias("n"))
+              .where("n > 1").drop("n"))
+    copies = (digests.join(small(firsts), "digest").where("first <> _order")
+              .select("id", F.col("first").cast("string").alias("first")))
+    rows = (rows.select("id", "uri", "payload", "digest").repartition(files, "id")
+            .join(copies.repartition(files, "id"), "id", "left"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = _open_folder(path)
@@ -105,7 +113,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str, uri_col: str, paylo
                     count, size = count + 1, size + len(frame)
         store.move(draft, name)
         yield pa.RecordBatch.from_pydict({"file": [name], "records": [count], "bytes": [size]})
-    return rows.repartition(files, "id").mapInArrow(write, PAGES_WRITTEN)
+    return rows.mapInArrow(write, PAGES_WRITTEN)
 
 
 def _frames(stream) -> Iterator[tuple[bytes | None, str | None]]:
