@@ -38,7 +38,7 @@ from roadsense.operators.trajectory import (
 )
 from roadsense.plans.jobs import publish_alerts, published_alerts
 from roadsense.session import work_path
-from roadsense.sources.ingest import file_summary, invalid_lines, lenient_ingest, parse_lines
+from roadsense.sources.ingest import file_summary, invalid_lines, parse_lines
 from roadsense.sources.sink import read_alert_files, write_alerts
 from roadsense.sources.tables import read_report_lines, read_reports, read_zones
 from roadsense.functions.columns import ALERT_PREFIXES, REPORT_COLUMNS
@@ -339,10 +339,10 @@ def validate_report_lines(spark: SparkSession, tables: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Lenient ingest: valid lines of every file become typed rows; invalid
     lines are written to a quarantine table unchanged."""
-    good, bad = lenient_ingest(read_report_lines(spark, tables))
     root = work_path(spark, "quarantine")
-    bad.write.parquet(f"{root}/quarantine")
-    return _written(good, f"{root}/valid")
+    parsed = _written(parse_lines(read_report_lines(spark, tables)), f"{root}/parsed")
+    parsed.where(~F.col("valid")).select("src_file", "line_no", "value").write.parquet(f"{root}/quarantine")
+    return _written(parsed.where("valid").select("src_file", "line_no", *REPORT_COLUMNS), f"{root}/valid")
 
 
 def file_validation_summary(spark: SparkSession, tables: str) -> DataFrame:
