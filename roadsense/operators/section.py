@@ -18,6 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,54 +128,119 @@ def _zone_visit_rows(reports: DataFrame, zones: Zones,
                    part_keys=keys).withColumn("visit_no", F.col("visit_no").cast("long"))
 
 
-def zone_visit_summary(reports: DataFrame, zones: Zones = (STANDARD_ZONE,),
-                       order: Sequence[str] = EVENT_ORDER) -> DataFrame:
-    """One row per visit of every zone, with its entry and exit.
+def _visit_parts(rows: DataFrame) -> DataFrame:
+    """One row per visit with what later reports of it can add to.
 
-    Columns: ``zone_id, vid, xway, dir, visit_no, start_time, end_time,
-    n_reports, entry_seg, entry, exit, limit`` where ``entry`` and ``exit``
-    are structs ``(time, pos, rank)`` (``exit`` null when the visit has no
-    later report on the opposite boundary).
+    Columns: ``zone_id``, the key, ``visit_no``, ``start_time``, ``end_time``,
+    ``n_reports``, ``first_rank``, ``last_rank``, ``z`` and the structs
+    ``entry`` (the first boundary report, with its ``seg``), ``last_lo`` and
+    ``last_hi`` (the last report on each boundary), each null if there is none.
     """
-    rows = _zone_visit_rows(reports, zones, order)
-    lo, hi, seg, rank = F.col("z.lo"), F.col("z.hi"), F.col("seg"), F.col("rank")
-    on_boundary = (seg == lo) | (seg == hi)
+    seg, rank = F.col("seg"), F.col("rank")
+    on_lo, on_hi = seg == F.col("z.lo"), seg == F.col("z.hi")
 
     # Plain-typed aggregates only, so partial aggregation stays hash based.
-    def first_where(cond: Column, value: str) -> Column:
-        return F.min_by(F.when(cond, F.col(value)), F.when(cond, rank))
+    def pick(choose, name: str, cond: Column, values: Sequence[str]) -> list[Column]:
+        return [choose(F.when(cond, F.col(v)), F.when(cond, rank)).alias(f"_{name}_{v}") for v in values]
 
-    def last_where(cond: Column, value: str) -> Column:
-        return F.max_by(F.when(cond, F.col(value)), F.when(cond, rank))
+    def packed(name: str, values: Sequence[str]) -> Column:
+        held = F.struct(*[F.col(f"_{name}_{v}").alias(v) for v in values])
+        return F.when(F.col(f"_{name}_rank").isNotNull(), held).alias(name)
 
-    keys = ["zone_id", *TRAJECTORY_KEY, "visit_no"]
+    at, keys = ["time", "pos", "rank"], ["zone_id", *TRAJECTORY_KEY, "visit_no"]
     visits = rows.groupBy(*keys).agg(
         F.min_by("time", "rank").alias("start_time"),
         F.max_by("time", "rank").alias("end_time"),
         F.count(F.lit(1)).alias("n_reports"),
-        first_where(on_boundary, "seg").alias("entry_seg"),
-        first_where(on_boundary, "time").alias("_e_time"),
-        first_where(on_boundary, "pos").alias("_e_pos"),
-        F.min(F.when(on_boundary, rank)).alias("_e_rank"),
-        last_where(seg == lo, "time").alias("_lo_time"),
-        last_where(seg == lo, "pos").alias("_lo_pos"),
-        F.max(F.when(seg == lo, rank)).alias("_lo_rank"),
-        last_where(seg == hi, "time").alias("_hi_time"),
-        last_where(seg == hi, "pos").alias("_hi_pos"),
-        F.max(F.when(seg == hi, rank)).alias("_hi_rank"),
-        F.max(lo).alias("_lo"),
-        F.max(F.col("z.limit")).alias("limit"))
-    entry = F.struct(F.col("_e_time").alias("time"), F.col("_e_pos").alias("pos"),
-                     F.col("_e_rank").alias("rank"))
-    from_lo = F.col("entry_seg") == F.col("_lo")
-    opposite = F.struct(
-        F.when(from_lo, F.col("_hi_time")).otherwise(F.col("_lo_time")).alias("time"),
-        F.when(from_lo, F.col("_hi_pos")).otherwise(F.col("_lo_pos")).alias("pos"),
-        F.when(from_lo, F.col("_hi_rank")).otherwise(F.col("_lo_rank")).alias("rank"))
-    exit_ = F.when(opposite["rank"] > F.col("_e_rank"), opposite)
-    return visits.select(*keys, "start_time", "end_time", "n_reports", "entry_seg",
-                         F.when(F.col("entry_seg").isNotNull(), entry).alias("entry"),
-                         exit_.alias("exit"), "limit")
+        F.min("rank").alias("first_rank"), F.max("rank").alias("last_rank"),
+        F.max("z.lo").alias("_lo"), F.max("z.hi").alias("_hi"),
+        F.max("z.limit").alias("_limit"), F.max("z.gap").alias("_gap"),
+        *pick(F.min_by, "entry", on_lo | on_hi, ["seg", *at]),
+        *pick(F.max_by, "last_lo", on_lo, at), *pick(F.max_by, "last_hi", on_hi, at))
+    zone = F.struct(*[F.col(f"_{c}").alias(c) for c in ("lo", "hi", "limit", "gap")])
+    return visits.select(*keys, "start_time", "end_time", "n_reports", "first_rank", "last_rank",
+                         zone.alias("z"), packed("entry", ["seg", *at]), packed("last_lo", at), packed("last_hi", at))
+
+
+def _with_exit(parts: DataFrame) -> DataFrame:
+    """Visits of :func:`_visit_parts` with ``entry_seg``, ``exit`` and ``limit``."""
+    opposite = F.when(F.col("entry.seg") == F.col("z.lo"), F.col("last_hi")).otherwise(F.col("last_lo"))
+    return parts.select("*", F.col("entry.seg").alias("entry_seg"), F.col("z.limit").alias("limit"),
+                        F.when(opposite["rank"] > F.col("entry.rank"), opposite).alias("exit"))
+
+
+def zone_visit_summary(reports: DataFrame, zones: Zones = (STANDARD_ZONE,),
+                       order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+    """One row per visit of every zone, with its entry and exit.
+
+    Columns: ``zone_id, vid, xway, dir, visit_no, start_time, end_time,
+    n_reports, entry_seg, entry, exit, limit`` where ``entry`` and ``exit``
+    are structs with ``time``, ``pos`` and ``rank`` (``exit`` null when the
+    visit has no later report on the opposite boundary).
+    """
+    return _with_exit(_visit_parts(_zone_visit_rows(reports, zones, order))).select(
+        "zone_id", *TRAJECTORY_KEY, "visit_no", "start_time", "end_time", "n_reports",
+        "entry_seg", "entry", "exit", "limit")
+
+
+def continued_visits(reports: DataFrame, saved: DataFrame | None, load_end: int | None,
+                     zones: Zones = (STANDARD_ZONE,),
+                     order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+    """Visits of one load of reports, those left open by the loads before
+    carried on.
+
+    ``saved`` holds the rows that the load before returned as ``open``; no
+    earlier report is read.  A visit stays open if no report of its key follows
+    in this load and one at ``load_end``, the first second after the load, could
+    still continue it.  With no ``load_end`` this is the last load and all close.
+    Loads must follow one another in event time.  Returns the columns of the
+    saved rows: the visit, its boundary reports and ``open``.
+    """
+    parts = _visit_parts(_zone_visit_rows(reports, zones, order)).drop("visit_no")
+    if saved is not None:
+        parts = _carried_on(saved.drop("open"), parts)
+    if load_end is None:
+        return parts.withColumn("open", F.lit(False))
+    gap = F.col("z.gap")
+    in_reach = gap.isNull() | (F.col("end_time") + gap >= load_end)
+    # The rank of a key's last report is the number of its reports.
+    ends = reports.groupBy(*[F.col(k).alias(f"_{k}") for k in TRAJECTORY_KEY]).agg(F.count(F.lit(1)).alias("_n"))
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in TRAJECTORY_KEY])
+    parts = parts.join(ends, same_key & in_reach, "left").withColumn(
+        "open", in_reach & (F.col("last_rank") == F.coalesce("_n", F.lit(0))))
+    # Ranks count back from the last report, so that those of the next load follow.
+    def back(name: str) -> Column:
+        held = F.col(name)
+        return F.when(held.isNotNull(), held.withField("rank", held["rank"] - F.col("last_rank")))
+    return (parts.withColumns({name: back(name) for name in ("entry", "last_lo", "last_hi")})
+            .withColumns({"first_rank": F.col("first_rank") - F.col("last_rank"), "last_rank": F.lit(0).cast("long")})
+            .drop("_n", *[f"_{k}" for k in TRAJECTORY_KEY]))
+
+
+def _carried_on(saved: DataFrame, parts: DataFrame) -> DataFrame:
+    """Saved visits and those of the next load; a visit that opens its key's
+    load within reach of the saved one is the same visit."""
+    old, new = saved.alias("old"), parts.alias("new")
+    keys = ["zone_id", *TRAJECTORY_KEY]
+    gap = F.col("old.z.gap")
+    same = (reduce(and_, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys])
+            & (F.col("new.first_rank") == 1)
+            & (gap.isNull() | (F.col("new.start_time") - F.col("old.end_time") <= gap)))
+    first = ["zone_id", *TRAJECTORY_KEY, "start_time", "first_rank", "z", "entry"]
+
+    def either(name: str) -> Column:
+        sides = ("old", "new") if name in first else ("new", "old")
+        return F.coalesce(*[F.col(f"{side}.{name}") for side in sides]).alias(name)
+    reports = F.coalesce("old.n_reports", F.lit(0)) + F.coalesce("new.n_reports", F.lit(0))
+    return old.join(new, same, "full").select(
+        *[reports.alias(c) if c == "n_reports" else either(c) for c in parts.columns])
+
+
+def visit_alerts(visits: DataFrame, *more: str) -> DataFrame:
+    """The columns ``more`` and those of an alert, for visits of
+    :func:`continued_visits` with an average speed above the limit."""
+    speeds = _speeds(_traversals(_with_exit(visits)))
+    return speeds.where(F.col("over_limit")).select(*more, *SECTION_ALERT_COLUMNS)
 
 
 def zone_visits(reports: DataFrame, zones: Zones = (STANDARD_ZONE,),
@@ -189,11 +256,14 @@ def zone_traversals(reports: DataFrame, zones: Zones = (STANDARD_ZONE,),
                     order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Visits with both an entry and an exit: ``zone_id, vid, xway, dir,
     visit_no, entry_seg, time1, pos1, time2, pos2, limit``."""
-    v = zone_visit_summary(reports, zones, order)
-    return v.where(F.col("exit").isNotNull()).select(
-        "zone_id", *TRAJECTORY_KEY, "visit_no", "entry_seg",
-        F.col("entry.time").alias("time1"), F.col("entry.pos").alias("pos1"),
-        F.col("exit.time").alias("time2"), F.col("exit.pos").alias("pos2"), "limit")
+    return _traversals(zone_visit_summary(reports, zones, order)).select(
+        "zone_id", *TRAJECTORY_KEY, "visit_no", "entry_seg", "time1", "pos1", "time2", "pos2", "limit")
+
+
+def _traversals(visits: DataFrame) -> DataFrame:
+    return visits.where(F.col("exit").isNotNull()).select(
+        "*", F.col("entry.time").alias("time1"), F.col("entry.pos").alias("pos1"),
+        F.col("exit.time").alias("time2"), F.col("exit.pos").alias("pos2"))
 
 
 def average_speed_mph(pos1: Column, pos2: Column, time1: Column, time2: Column) -> Column:
@@ -211,7 +281,10 @@ def traversal_speeds(reports: DataFrame, zones: Zones = (STANDARD_ZONE,),
                      order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Traversals whose time advances, with ``avg_spd`` (mph, unrounded) and
     ``over_limit`` (``avg_spd`` above the zone's limit)."""
-    t = zone_traversals(reports, zones, order)
+    return _speeds(zone_traversals(reports, zones, order))
+
+
+def _speeds(t: DataFrame) -> DataFrame:
     spd = average_speed_mph(F.col("pos1"), F.col("pos2"), F.col("time1"), F.col("time2"))
     return (t.where(F.col("time2") > F.col("time1"))
              .withColumn("avg_spd", spd)

@@ -26,12 +26,12 @@ from roadsense.functions.columns import (
     render_speed,
     render_stop,
 )
-from roadsense.operators.section import section_alerts
+from roadsense.operators.section import continued_visits, section_alerts, visit_alerts
 from roadsense.operators.speed import speed_alerts
 from roadsense.operators.stops import stop_alerts
 from roadsense.operators.traffic import ALERT_WINDOW_S
 from roadsense.sources.ingest import TYPED_LINE_COLUMNS, file_summary, parse_lines
-from roadsense.sources.published import publications, publish
+from roadsense.sources.published import publication, publications, publish
 from roadsense.sources.sink import write_alerts
 from roadsense.sources.text import scan_lines
 
@@ -152,3 +152,35 @@ def published_alerts(spark: SparkSession, root: str) -> DataFrame:
     return lines.select(F.regexp_extract("path", r"/window-([0-9]+)/", 1).cast("int").alias("window_start"),
                         F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair])[prefix].alias("kind"),
                         F.col("value").alias("line"))
+
+
+def section_control_load(spark: SparkSession, root: str, reports: DataFrame, load_no: int,
+                         load_end: int | None) -> bool:
+    """Section control over one load of reports, published under ``root``.
+
+    ``reports`` holds the load's own rows only.  Visits that the load before left
+    open come from what it published, and those open at ``load_end`` (see
+    :func:`~roadsense.operators.section.continued_visits`) are saved for the next.
+    Visits over and open are published together, so a load that failed can be run
+    again, and one that is published already is left as it is.
+    """
+    before = publication(spark, root, _load_name(load_no - 1))
+    if not before and any(p.name < _load_name(load_no) for p in publications(spark, root)):
+        raise ValueError(f"load {load_no - 1} is not published yet")
+    saved = spark.read.parquet(*before.files).where("open") if before else None
+    return publish(spark, root, _load_name(load_no),
+                   lambda folder: continued_visits(reports, saved, load_end).write.parquet(folder))
+
+
+def _load_name(load_no: int) -> str:
+    return f"load-{load_no:08d}"
+
+
+def section_load_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts of all published loads: ``load_no``, the load in which the visit
+    was known to be over, and the columns of a section alert."""
+    files = [f for p in publications(spark, root) for f in p.files]
+    if not files:
+        return spark.createDataFrame([], "load_no int, time1 int, time2 int, vid int, xway int, dir int, avg_spd double")
+    load_no = F.regexp_extract(F.col("_metadata.file_path"), r"/load-([0-9]+)/", 1).cast("int")
+    return visit_alerts(spark.read.parquet(*files).where("NOT open").withColumn("load_no", load_no), "load_no")

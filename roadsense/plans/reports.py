@@ -36,13 +36,18 @@ from roadsense.operators.trajectory import (
     trips,
     vehicle_trajectories as _vehicle_trajectories,
 )
-from roadsense.plans.jobs import publish_alerts, published_alerts
+from roadsense.operators.tracks import flow_and_density, track_links
+from roadsense.operators.tracks import shared_id_tracks as _shared_id_tracks
+from roadsense.plans.jobs import publish_alerts, published_alerts, section_control_load, section_load_alerts
 from roadsense.session import work_path
 from roadsense.sources.ingest import file_summary, invalid_lines, parse_lines
 from roadsense.sources.sink import read_alert_files, write_alerts
 from roadsense.sources.tables import read_report_lines, read_reports, read_zones
 from roadsense.functions.columns import ALERT_PREFIXES, REPORT_COLUMNS
 
+# Seconds of event time in one load of reports.
+LOAD_S = 3600
+
 TRAVERSAL_KEY = ["vid", "xway", "dir", "visit_no"]
 
 
@@ -119,6 +124,21 @@ def section_speed_alerts_no_gap_limit(spark: SparkSession, tables: str) -> DataF
         *SECTION_ALERT_COLUMNS)
 
 
+def section_control_load_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Section control over loads of one hour each, taken one after the other.
+    Visits open at the end of a load are continued in the next, and no load
+    reads the reports of another."""
+    root = work_path(spark, "section_loads")
+    reports = read_reports(spark, tables)
+    first, last = reports.agg(F.min("time"), F.max("time")).first()
+    if first is not None:
+        for load_no in range(first // LOAD_S, last // LOAD_S + 1):
+            start, end = load_no * LOAD_S, (load_no + 1) * LOAD_S
+            section_control_load(spark, root, reports.where(F.col("time").between(start, end - 1)), load_no,
+                                 end if end <= last else None)
+    return section_load_alerts(spark, root)
+
+
 def zone_section_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Section control for every zone of the zone table."""
     zones = read_zones(spark, tables)
@@ -179,6 +199,16 @@ def incomplete_traversals(spark: SparkSession, tables: str) -> DataFrame:
     return _incomplete(read_reports(spark, tables)).drop("zone_id")
 
 
+def shared_id_tracks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every distinct report with the track of the vehicle that sent it, also
+    where many vehicles share one id."""
+    return _shared_id_tracks(_distinct_reports(spark, tables, "shared_id_tracks"))
+
+
+def _distinct_reports(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    return _written(quality.dedup_reports(read_reports(spark, tables)), work_path(spark, name))
+
+
 # --- Data quality ------------------------------------------------------------
 
 def duplicate_reports(spark: SparkSession, tables: str) -> DataFrame:
@@ -188,8 +218,7 @@ def duplicate_reports(spark: SparkSession, tables: str) -> DataFrame:
 
 def dedup_reports(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct reports at their first arrival, written as a table."""
-    out = quality.dedup_reports(read_reports(spark, tables))
-    return _written(out, work_path(spark, "dedup_reports"))
+    return _distinct_reports(spark, tables, "dedup_reports")
 
 
 def late_reports(spark: SparkSession, tables: str) -> DataFrame:
@@ -240,6 +269,12 @@ def segment_speed_profile(spark: SparkSession, tables: str) -> DataFrame:
     return traffic.segment_speed_profile(read_reports(spark, tables))
 
 
+def traffic_flow_density(spark: SparkSession, tables: str) -> DataFrame:
+    """Flow, density and mean speed per segment and 5-minute window, from how
+    vehicles move between reports."""
+    return flow_and_density(track_links(_distinct_reports(spark, tables, "traffic_flow")))
+
+
 def origin_destination_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Trips from each segment to each other, and how long they take."""
     return traffic.origin_destination_matrix(trips(read_reports(spark, tables)))

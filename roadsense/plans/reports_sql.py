@@ -198,6 +198,18 @@ FROM visits WHERE time2 > time1 AND {_SPEED} > limit_mph
 """
 
 SECTION_SPEED_ALERTS_SQL = visits_sql() + ALERTS_SELECT
+# A visit is known to be over in the hour of its last report if another report
+# of the key follows in that hour, or none could continue it later.
+SECTION_CONTROL_LOAD_JOB_SQL = visits_sql() + f""",
+ends AS (SELECT vid, xway, dir, visit_no, max(rn) AS last_rn FROM v GROUP BY ALL),
+hours AS (SELECT vid, xway, dir, time // 3600 AS hour, max(rn) AS hour_rn FROM o GROUP BY ALL)
+SELECT CAST(CASE WHEN last_rn < hour_rn OR end_time + 31 < 3600 * hour + 3600
+                      OR hour = (SELECT max(time) // 3600 FROM position_reports)
+                 THEN hour ELSE hour + 1 END AS INTEGER) AS load_no,
+       time1, time2, vid, xway, dir, {_SPEED} AS avg_spd
+FROM visits JOIN ends USING (vid, xway, dir, visit_no) JOIN hours USING (vid, xway, dir)
+WHERE hour = end_time // 3600 AND time2 > time1 AND {_SPEED} > limit_mph
+"""
 SECTION_SPEED_ALERTS_ARRIVAL_ORDER_SQL = visits_sql(order="seq") + ALERTS_SELECT
 SECTION_SPEED_ALERTS_NO_GAP_LIMIT_SQL = (
     visits_sql(zones=_STANDARD_ZONE.format(gap="NULL::INTEGER")) + ALERTS_SELECT)
@@ -409,3 +421,52 @@ SELECT src_file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS va
        max(time) FILTER (WHERE reason IS NULL) AS max_time
 FROM p GROUP BY src_file
 """
+
+_TRACK_LINKS = f"""
+WITH RECURSIVE d AS ({DEDUP_REPORTS_SQL}),
+pairs AS (
+  SELECT a.xway, a.dir, a.seq AS a_seq, a.time AS t1, a.pos AS p1, b.seq AS b_seq, b.time AS t2, b.pos AS p2,
+         abs(b.spd - abs(b.pos - a.pos) / (b.time - a.time) * 2.2369362920544::DOUBLE) AS miss
+  FROM d a JOIN d b ON a.vid = b.vid AND a.xway = b.xway AND a.dir = b.dir
+       AND b.time BETWEEN a.time + 1 AND a.time + 31
+       AND CASE WHEN a.dir = 1 THEN b.pos <= a.pos ELSE b.pos >= a.pos END),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY a_seq ORDER BY miss, t2 - t1, b_seq) AS of_a,
+         row_number() OVER (PARTITION BY b_seq ORDER BY miss, t2 - t1, a_seq) AS of_b
+  FROM pairs WHERE miss <= 5),
+links AS (SELECT * FROM ranked WHERE of_a = 1 AND of_b = 1)
+"""
+
+SHARED_ID_TRACKS_SQL = _TRACK_LINKS + """,
+tracks AS (
+  SELECT seq, seq AS track_seq, 1::BIGINT AS n FROM d WHERE seq NOT IN (SELECT b_seq FROM links)
+  UNION ALL
+  SELECT b_seq, track_seq, n + 1 FROM tracks JOIN links ON a_seq = seq)
+SELECT vid, xway, dir, time, pos, seq, track_seq, n FROM d JOIN tracks USING (seq)
+"""
+
+# Every link second by second would be exact only between borders, so each is
+# cut at the times at which it passes a segment's or a window's border.
+TRAFFIC_FLOW_DENSITY_SQL = _TRACK_LINKS + """,
+cuts AS (
+  SELECT xway, dir, b_seq, t1, t2, p1, p2, unnest(list_concat(
+           [t1::DOUBLE, t2::DOUBLE],
+           list_transform(range(t1 // 300 + 1, t2 // 300 + 1), lambda w: w * 300.0::DOUBLE),
+           CASE WHEN p1 = p2 THEN []::DOUBLE[] ELSE list_transform(
+             range(least(p1, p2) // 1609 + 1, greatest(p1, p2) // 1609 + 1),
+             lambda s: t1 + (s * 1609 - p1)::DOUBLE * (t2 - t1) / (p2 - p1)) END)) AS t
+  FROM links),
+pieces AS (
+  SELECT *, lead(t) OVER (PARTITION BY b_seq ORDER BY t) AS till FROM cuts),
+placed AS (
+  SELECT xway, dir, CAST(floor((p1 + (p2 - p1) * ((t + till) / 2 - t1) / (t2 - t1)) / 1609) AS INTEGER) AS seg,
+         CAST(floor((t + till) / 600) * 300 AS INTEGER) AS window_start,
+         till - t AS s, abs(p2 - p1) * (till - t) / (t2 - t1) AS m
+  FROM pieces WHERE till > t),
+cells AS (
+  SELECT xway, dir, seg, window_start, sum(s) AS vehicle_s, sum(m) AS vehicle_m
+  FROM placed GROUP BY ALL HAVING sum(s) > 0.0001)
+SELECT *, vehicle_m / 1609 * 12 AS flow_veh_h, vehicle_s / 300 / 1.609::DOUBLE AS density_veh_km,
+       vehicle_m / vehicle_s * 2.2369362920544::DOUBLE AS mean_mph
+FROM cells
+"""
