@@ -7,10 +7,10 @@ document with the smallest id.
 Only 128-bit key hashes, document ids and line positions are shuffled, never
 text.  They are range-partitioned by hash with document and position as
 secondary order, which cuts even a line held by most documents into
-partition-sized stretches.  Each stretch streams through a map-side aggregate
-that keeps its first and last document, so a key costs one row for each
-stretch, and the positions to drop come back to their document as a compressed
-bitmap.
+partition-sized stretches.  Each stretch is passed through once in that order,
+carrying the key's first occurrence along; only the keys at a partition's ends
+need what the partitions before it found.  The positions to drop come back to
+their document as a compressed bitmap.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadsense.llm.common import BLANKS, ascii_lower, attach, cut_lineage, keyed
+from roadsense.llm.common import BLANKS, ascii_lower, attach, keyed
+from roadsense.operators.sequence import running, tied_chunks
 
 #: Lines for each word of a keep bitmap.
 WORD = 64
@@ -42,19 +43,14 @@ def keep_bitmaps(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     A key of fewer than ``min_chars`` code points is never dropped.  Rows with
     one id count as one document; a null id counts as the smallest id.
     """
-    spark = documents.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lines = (keyed(documents, id_col, text_col)
              .select("id", "copy", F.posexplode(line_keys(F.col("text"))).alias("pos", "key"))
              .where(F.char_length("key") >= min_chars)
              .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"),
-                     "id", "copy", "pos"))
-    order = ["h1", "h2", "id", "pos"]
-    lines = cut_lineage(lines.repartitionByRange(parts, *order).sortWithinPartitions(*order))
-    held = F.struct(F.col("id").isNotNull().alias("known"), F.col("id").alias("id"))
-    firsts = (lines.groupBy("h1", "h2").agg(F.min(held).alias("first"), F.max(held).alias("last"))
-              .where("first < last").drop("last"))
-    dropped = lines.join(firsts, ["h1", "h2"]).where(held > F.col("first"))
+                     F.struct("id", "pos").alias("at"), "copy"))
+    stretches = tied_chunks(lines, ["h1", "h2"], "at")
+    seen = running(stretches, ["h1", "h2"], "at", F.col("at"), "first", how="min")
+    dropped = seen.where(~F.col("at.id").eqNullSafe(F.col("first.id"))).select("at.*", "copy")
     words = (dropped.groupBy("id", "copy", F.floor(F.col("pos") / WORD).cast("int").alias("word"))
              .agg(F.bit_or(F.expr(f"shiftleft(1L, pos % {WORD})")).alias("gone")))
     return words.groupBy("id", "copy").agg(F.map_from_entries(F.collect_list(
