@@ -36,6 +36,7 @@ from roadsense.operators.trajectory import (
     trips,
     vehicle_trajectories as _vehicle_trajectories,
 )
+from roadsense.operators.jams import traffic_jams as _traffic_jams
 from roadsense.operators.tracks import flow_and_density, track_links
 from roadsense.operators.tracks import shared_id_tracks as _shared_id_tracks
 from roadsense.plans.jobs import publish_alerts, published_alerts, section_control_load, section_load_alerts
@@ -275,6 +276,11 @@ def traffic_flow_density(spark: SparkSession, tables: str) -> DataFrame:
     return flow_and_density(track_links(_distinct_reports(spark, tables, "traffic_flow")))
 
 
+def traffic_jams(spark: SparkSession, tables: str) -> DataFrame:
+    """Stretches of slow traffic that hang together in space and time."""
+    return _traffic_jams(read_reports(spark, tables))
+
+
 def origin_destination_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Trips from each segment to each other, and how long they take."""
     return traffic.origin_destination_matrix(trips(read_reports(spark, tables)))

@@ -470,3 +470,22 @@ SELECT *, vehicle_m / 1609 * 12 AS flow_veh_h, vehicle_s / 300 / 1.609::DOUBLE A
        vehicle_m / vehicle_s * 2.2369362920544::DOUBLE AS mean_mph
 FROM cells
 """
+
+# Every slow cell with all cells that it reaches; the first of them names the jam.
+TRAFFIC_JAMS_SQL = """
+WITH RECURSIVE cells AS (
+  SELECT xway, dir, seg, time // 60 AS minute, count(*) AS speeds, sum(spd) AS total
+  FROM position_reports WHERE spd <> 255 GROUP BY ALL HAVING avg(spd) < 45),
+reach AS (
+  SELECT xway, dir, seg, minute, seg AS to_seg, minute AS to_minute FROM cells
+  UNION
+  SELECT r.xway, r.dir, r.seg, r.minute, c.seg, c.minute
+  FROM reach r JOIN cells c ON c.xway = r.xway AND c.dir = r.dir
+       AND abs(c.seg - r.to_seg) + abs(c.minute - r.to_minute) = 1),
+named AS (
+  SELECT xway, dir, seg, minute, min((to_minute, to_seg)) AS first FROM reach GROUP BY ALL)
+SELECT xway, dir, CAST(first[1] * 60 AS INTEGER) AS start_time, first[2] AS start_seg,
+       CAST(max(minute) * 60 + 60 AS INTEGER) AS end_time, min(seg) AS min_seg, max(seg) AS max_seg,
+       count(*) AS cells, sum(total) / sum(speeds) AS mean_spd
+FROM named JOIN cells USING (xway, dir, seg, minute) GROUP BY xway, dir, first
+"""
