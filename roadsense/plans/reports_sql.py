@@ -445,8 +445,7 @@ tracks AS (
 SELECT vid, xway, dir, time, pos, seq, track_seq, n FROM d JOIN tracks USING (seq)
 """
 
-# Every link second by second would be exact only between borders, so each is
-# cut at the times at which it passes a segment's or a window's border.
+# Each link is cut at the times at which it passes a segment's or a window's border.
 TRAFFIC_FLOW_DENSITY_SQL = _TRACK_LINKS + """,
 cuts AS (
   SELECT xway, dir, b_seq, t1, t2, p1, p2, unnest(list_concat(
