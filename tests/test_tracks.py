@@ -2,7 +2,7 @@
 
 import pytest
 
-from roadsense.operators.tracks import flow_and_density, shared_id_tracks, track_links
+from roadsense.operators.tracks import _in_stretches, flow_and_density, shared_id_tracks, track_links
 from tests.conftest import reports_df
 
 MPH = 2.2369362920544
@@ -23,6 +23,16 @@ def test_interleaved_vehicles_get_tracks_of_their_own(spark):
     assert got == want | {9001: (9001, 1), 9002: (9002, 1)}
 
 
+def test_many_vehicles_under_one_id_over_several_stretches_of_time(spark):
+    # More of them within a step than are compared one by one.
+    vehicles = [drive(60, v % 30, 5000 * v, 50) for v in range(150)]
+    reports = reports_df(spark, [(*r, 1000 * v + i) for v, rs in enumerate(vehicles) for i, r in enumerate(rs)])
+    got = {r.seq: (r.track_seq, r.n) for r in shared_id_tracks(reports).collect()}
+    assert got == {1000 * v + i: (1000 * v, i + 1) for v in range(150) for i in range(50)}
+    # Few reports go to two tasks.
+    assert _in_stretches(reports).count() < 1.2 * reports.count()
+
+
 def test_time_and_way_are_shared_out(spark):
     # From 100 m before a border to 300 m after it, over the end of a window.
     rows = [(290, 5, 45, 0, 1, 0, 0, 1509), (310, 5, 45, 0, 1, 0, 1, 1909), (320, 5, 0, 0, 1, 0, 1, 1909)]
