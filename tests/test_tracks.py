@@ -42,6 +42,12 @@ def test_time_and_way_are_shared_out(spark):
     assert got[1, 300].vehicle_m == pytest.approx(200) and got[1, 300].mean_mph == pytest.approx(10 * MPH)
 
 
+def test_time_under_a_busy_id_adds_up(spark):
+    reports = reports_df(spark, [r for v in range(150) for r in drive(60, v % 30, 5000 * v, 30)])
+    cells = flow_and_density(track_links(reports))
+    assert sum(r.vehicle_s for r in cells.collect()) == pytest.approx(150 * 29 * 30)
+
+
 def test_no_reports(spark):
     none = reports_df(spark, [])
     assert shared_id_tracks(none).count() == 0
