@@ -1,7 +1,8 @@
 """State of streaming section control.
 
-One state for each vehicle, expressway and direction serves all zones.  New
-reports are appended to lists, one for each stretch of event time.  A list is read
+One state serves all zones and the many vehicles of a group, so a batch takes a few
+calls for each group, not for each of millions of vehicles.  New reports are
+appended to lists, packed, one list for each stretch of event time.  A list is read
 when the watermark reaches its reports, and no other then, so a batch costs what
 comes in and what falls due, however late reports may be.
 
@@ -13,7 +14,14 @@ through the open visits.
 
 from __future__ import annotations
 
-from pyspark.sql import Row
+import json
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql.streaming import StatefulProcessor
 
 from roadsense.functions.columns import MPH_PER_METRE_PER_SECOND
@@ -21,22 +29,25 @@ from roadsense.functions.columns import MPH_PER_METRE_PER_SECOND
 #: Lists of waiting reports.  Stretches of event time take them in turn.
 LISTS = 8
 
+#: Stands for a missing part of a key.
+NO_KEY = -2**40
+
+KEY = ["vid", "xway", "dir"]
 ZONE = "zone_id:bigint,lo:int,hi:int,limit:double,gap:int"
-OPEN = (f"visits array<struct<{ZONE},entry_seg:int,entry_time:int,entry_pos:int,exit_time:int,"
-        "exit_pos:int,last:int>>")
+OPEN = (f"visits array<struct<vid:bigint,xway:bigint,dir:bigint,{ZONE},entry_seg:int,entry_time:int,"
+        "entry_pos:double,exit_time:int,exit_pos:double,last:int>>")
 
 
 class SectionControl(StatefulProcessor):
-    """Reports have ``time, _tie, seg, pos`` and ``zones``, the zones that they lie
-    in.  ``stretch_s`` is the length of a stretch."""
+    """Reports have ``vid, xway, dir, time, tie, seg, pos`` and ``zones``, the zones
+    that they lie in as JSON, or null.  ``stretch_s`` is the length of a stretch."""
 
-    def __init__(self, offset_s: int, stretch_s: int, tie_type: str):
-        self.offset_s, self.stretch_s, self.tie_type = offset_s, stretch_s, tie_type
+    def __init__(self, offset_s: int, stretch_s: int):
+        self.offset_s, self.stretch_s = offset_s, stretch_s
 
     def init(self, handle) -> None:
         self.handle = handle
-        waiting = f"time int, _tie {self.tie_type}, seg int, pos int, zones array<struct<{ZONE}>>"
-        self.waiting = [handle.getListState(f"waiting{i}", waiting) for i in range(LISTS)]
+        self.waiting = [handle.getListState(f"waiting{i}", "reports binary") for i in range(LISTS)]
         self.open = handle.getValueState("open", OPEN)
 
     def _wake(self, time: int) -> None:
@@ -46,72 +57,113 @@ class SectionControl(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         watermark = timerValues.getCurrentWatermarkInMs()
-        stretches: dict[int, list[tuple]] = {}
-        for r in rows:
-            # What is at or below the watermark comes too late.
-            if (self.offset_s + r.time) * 1000 > watermark:
-                stretches.setdefault(r.time // self.stretch_s, []).append(_plain(r))
-        for stretch, new in stretches.items():
-            self.waiting[stretch % LISTS].appendList(new)
-            self._wake(min(r[0] for r in new))
+        new = pd.concat([r[[*KEY, "time", "tie", "seg", "pos", "zones"]] for r in rows], ignore_index=True)
+        # What is at or below the watermark comes too late.
+        new = new[(self.offset_s + new["time"].astype("int64")) * 1000 > watermark]
+        for stretch, part in new.groupby(new["time"] // self.stretch_s):
+            self.waiting[stretch % LISTS].appendList([(_packed(_table(part)),)])
+            self._wake(int(part["time"].min()))
         return iter(())  # timers that are due go off after the rows
 
-    def _due(self, stretch: int, ready: int) -> list[tuple]:
-        """Take the reports of a stretch up to the time ``ready`` from its list."""
+    def _due(self, stretch: int, ready: int) -> pa.Table | None:
+        """Take the reports of a stretch up to the time ``ready`` from its list,
+        sorted by vehicle and time."""
         held = self.waiting[stretch % LISTS]
-        rows = [_plain(r) for r in held.get()]
-        due = [r for r in rows if r[0] <= ready and r[0] // self.stretch_s == stretch]
-        if due:
-            # The list may also hold a later stretch whose turn it is.
-            if rest := [r for r in rows if r[0] > ready or r[0] // self.stretch_s != stretch]:
-                held.put(rest)
-                self._wake(min(r[0] for r in rest))
-            else:
-                held.clear()
-        return sorted(due, key=lambda r: r[:2])
+        parts = [pa.ipc.open_stream(bytes(r[0])).read_all() for r in held.get()]
+        if not parts:
+            return None
+        rows = pa.concat_tables(parts)
+        time = rows["time"].to_numpy()
+        due = (time <= ready) & (time // self.stretch_s == stretch)
+        if not due.any():
+            return None
+        # The list may also hold a later stretch whose turn it is.
+        if due.all():
+            held.clear()
+        else:
+            held.put([(_packed(rows.filter(pa.array(~due))),)])
+            self._wake(int(time[~due].min()))
+        return rows.filter(pa.array(due)).sort_by([(c, "ascending") for c in (*KEY, "time", "tie")])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         ready = timerValues.getCurrentWatermarkInMs() // 1000 + 1 - self.offset_s
         stretch = ((expiredTimerInfo.getExpiryTimeInMs() + 1) // 1000 + 1 - self.offset_s) // self.stretch_s
         before = self.open.get() if self.open.exists() else None
-        visits = {v[0]: list(v) for v in (before[0] if before else ())}
-        alerts = []
+        visits: dict[tuple, dict[int, list]] = {}
+        for v in before[0] if before else ():
+            visits.setdefault(tuple(v[:3]), {})[v[3]] = list(v[3:])
+        alerts: list[tuple] = []
         while True:
-            for report in self._due(stretch, ready):
-                alerts += _passed(key, visits, report)
+            if (rows := self._due(stretch, ready)) is not None:
+                for vehicle, report in _telling(rows, visits):
+                    alerts += _passed(vehicle, visits.setdefault(vehicle, {}), report)
             # No report before this time is still to be taken.
             reached = min((stretch + 1) * self.stretch_s, ready)
-            for zone in [z for z, v in visits.items() if v[4] is not None and v[10] + v[4] < reached]:
-                alerts += _alert(key, visits.pop(zone))
-            ends = [v[10] + v[4] for v in visits.values() if v[4] is not None]
+            for vehicle, own in visits.items():
+                for zone in [z for z, v in own.items() if v[4] is not None and v[10] + v[4] < reached]:
+                    alerts += _alert(vehicle, own.pop(zone))
+            visits = {vehicle: own for vehicle, own in visits.items() if own}
+            ends = [v[10] + v[4] for own in visits.values() for v in own.values() if v[4] is not None]
             if reached == ready or not ends:
                 break
             stretch += 1
         if ends:
             self._wake(min(ends) + 1)
         if visits:
-            self.open.update(([tuple(v) for v in visits.values()],))
+            self.open.update(([(*vehicle, *v) for vehicle, own in visits.items() for v in own.values()],))
         elif before:
             self.open.clear()
-        return iter(alerts)
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["zone_id", "time1", "time2", *KEY, "avg_spd"]).astype(
+                {c: "Int32" for c in KEY})
 
     def close(self) -> None:
         pass
 
 
-def _plain(report) -> tuple:
-    """A report as the state takes it: zones must be tuples.  They come in as
-    dictionaries, and out of the state as rows."""
-    time, tie, seg, pos, zones = report[-5:]
-    return time, tie, seg, pos, [tuple(z.values() if isinstance(z, dict) else z) for z in zones or ()]
+def _table(rows: pd.DataFrame) -> pa.Table:
+    tie = pa.string() if rows["tie"].dtype == object else None
+    kinds = {**dict.fromkeys(KEY, pa.int64()), "time": pa.int32(), "tie": tie, "seg": pa.int32(),
+             "pos": pa.float64(), "zones": pa.string()}
+    return pa.table({c: pa.array(rows[c], kind, from_pandas=True) for c, kind in kinds.items()})
+
+
+def _packed(rows: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(rows)
+    return out.getvalue().to_pybytes()
+
+
+@lru_cache(4096)
+def _zones(text: str) -> dict[int, tuple]:
+    """Zones by number, each with its segments, limit and gap."""
+    return {z["zone_id"]: (z["zone_id"], z["lo"], z["hi"], float(z["limit"]), z["gap"]) for z in json.loads(text)}
+
+
+def _telling(rows: pa.Table, visits: dict) -> Iterator[tuple[tuple, tuple]]:
+    """Vehicles and reports that can open, change or end a visit: those inside a
+    zone, the next one after each of these, and the first of a vehicle with open
+    visits.  All others lie outside while nothing is open."""
+    keys = np.stack([rows[c].to_numpy() for c in KEY])
+    first = np.append(True, (keys[:, 1:] != keys[:, :-1]).any(0))
+    inside = pc.is_valid(rows["zones"]).to_numpy()
+    telling = inside | np.append(False, inside[:-1])
+    if visits:
+        telling |= first
+    taken = rows.filter(pa.array(telling))
+    for vid, xway, direction, *report in zip(*(taken[c].to_pylist() for c in (*KEY, "time", "seg", "pos", "zones"))):
+        vehicle = vid, xway, direction
+        if report[3] is not None or visits.get(vehicle):
+            yield vehicle, report
 
 
-def _passed(key, visits: dict[int, list], report: tuple) -> list[Row]:
-    """Take a report through the open visits, by zone; the alerts of those that it ends."""
-    time, _, seg, pos, zones = report
-    inside = {z[0]: z for z in zones}
+def _passed(vehicle: tuple, visits: dict[int, list], report: tuple) -> list[tuple]:
+    """Take a report through its vehicle's open visits, by zone; the alerts of those that it ends."""
+    time, seg, pos, zones = report
+    inside = _zones(zones) if zones else {}
     ended = [z for z, v in visits.items() if z not in inside or (v[4] is not None and time - v[10] > v[4])]
-    alerts = [a for zone in ended for a in _alert(key, visits.pop(zone))]
+    alerts = [a for zone in ended for a in _alert(vehicle, visits.pop(zone))]
     for zone, told in inside.items():
         visit = visits.setdefault(zone, [*told, None, None, None, None, None, time])
         _, lo, hi, _, _, entry = visit[:6]
@@ -124,10 +176,9 @@ def _passed(key, visits: dict[int, list], report: tuple) -> list[Row]:
     return alerts
 
 
-def _alert(key, visit) -> list[Row]:
+def _alert(vehicle: tuple, visit: list) -> list[tuple]:
     zone, _, _, limit, _, _, time1, pos1, time2, pos2, _ = visit
-    if time1 is None or time2 is None or time2 <= time1:
+    if None in (time1, time2, pos1, pos2) or time2 <= time1:
         return []
     speed = abs(pos2 - pos1) / (time2 - time1) * MPH_PER_METRE_PER_SECOND
-    vid, xway, direction = key
-    return [Row(zone_id=zone, time1=time1, time2=time2, vid=vid, xway=xway, dir=direction, avg_spd=speed)] if speed > limit else []
+    return [(zone, time1, time2, *(None if k == NO_KEY else k for k in vehicle), speed)] if speed > limit else []

@@ -5,7 +5,8 @@ import random
 from roadsense.functions.columns import REPORT_SCHEMA
 from roadsense.operators.section import section_alerts
 from roadsense.streaming import detectors
-from tests.test_streaming import _closing, _cut, _run, _with_seq
+from roadsense.streaming.runner import read_report_stream
+from tests.test_streaming import Feed, _closing, _cut, _run, _with_seq
 
 
 def test_many_zones_over_hours_with_late_reports_and_restart(spark):
@@ -25,3 +26,14 @@ def test_many_zones_over_hours_with_late_reports_and_restart(spark):
     got = _run(spark, lambda s: detectors.zone_alerts_stream(s, table), batches, restart_after=3)
     assert got.count() > 500
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_vehicles_share_states(spark):
+    feed = Feed(spark)
+    feed.land([(60, vid, 50, 0, 1, 0, 52, 52 * 1609, vid) for vid in range(8 * detectors.SECTION_GROUPS)])
+    alerts = detectors.section_alerts_stream(read_report_stream(spark, feed.folder))
+    query = (alerts.writeStream.format("noop").option("checkpointLocation", f"{feed.root}/ck")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    held = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+    assert 0 < held <= 4 * detectors.SECTION_GROUPS
