@@ -2,9 +2,11 @@
 
 import random
 
+import pandas as pd
+
 from roadsense.functions.columns import REPORT_SCHEMA
 from roadsense.operators.section import section_alerts
-from roadsense.streaming import detectors
+from roadsense.streaming import detectors, section_state
 from roadsense.streaming.runner import read_report_stream
 from tests.test_streaming import Feed, _closing, _cut, _run, _with_seq
 
@@ -37,3 +39,13 @@ def test_vehicles_share_states(spark):
     query.awaitTermination()
     held = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
     assert 0 < held <= 4 * detectors.SECTION_GROUPS
+
+
+def test_reports_far_from_zones_are_not_taken_one_by_one():
+    zone = '[{"zone_id":7,"lo":10,"hi":11,"limit":60.0,"gap":null}]'
+    rows = pd.DataFrame([(vid, 0, 0, t, t, t, 0.0, zone if vid == 1 and t in (10, 11) else None)
+                         for vid in (1, 2, 3) for t in range(100)],
+                        columns=["vid", "xway", "dir", "time", "tie", "seg", "pos", "zones"])
+    visits = {(3, 0, 0): {7: []}}
+    told = section_state._telling(section_state._table(rows), visits)
+    assert [(vehicle[0], report[0]) for vehicle, report in told] == [(1, 10), (1, 11), (3, 0)]
