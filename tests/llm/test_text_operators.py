@@ -211,3 +211,23 @@ def test_reply_trees_give_ranked_paths(spark):
     assert got == {(1, 1): (4, [first, ("assistant", "best")], "best"),
                    (1, 2): (3, [first, ("assistant", "a\\b"), ("user", "")], "a\\b"),
                    (2, 1): (7, [("role: odd", "alone")], "")}
+
+
+def test_near_copies_are_found_when_too_many_to_send_to_every_task(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "FEW", 3)
+    words = [f"w{i}" for i in range(80)]
+    texts = {i: " ".join([*(f"{i % 5}{w}" for w in words), f"end{i}"]) for i in range(20)}
+    got = {r.id: r.component for r in similar_sets.similar_groups(docs(spark, texts | {30: "else", 31: None})).collect()}
+    assert got == {i: i % 5 for i in range(20)} | {30: 30, 31: 31}
+
+
+def test_texts_without_near_copies_are_not_looked_up(spark, monkeypatch):
+    """A passage that many documents share makes them meet in the index, but their parities tell them apart."""
+    looked_up = []
+    real = similar_sets._sets_of
+    monkeypatch.setattr(similar_sets, "_sets_of", lambda docs, wanted, size: (
+        looked_up.append(wanted.count()), real(docs, wanted, size))[1])
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = {i: " ".join([passage, *(f"{i}w{j}" for j in range(60))]) for i in range(30)}
+    got = similar_sets.similar_groups(docs(spark, texts)).where("id <> component").count()
+    assert got == 0 and looked_up[-1] == 0
