@@ -231,3 +231,13 @@ def test_texts_without_near_copies_are_not_looked_up(spark, monkeypatch):
     texts = {i: " ".join([passage, *(f"{i}w{j}" for j in range(60))]) for i in range(30)}
     got = similar_sets.similar_groups(docs(spark, texts)).where("id <> component").count()
     assert got == 0 and looked_up[-1] == 0
+
+
+def test_only_copies_are_looked_up_to_drop_them(spark, monkeypatch):
+    looked_up = []
+    real = corpus_pipeline.attach
+    monkeypatch.setattr(corpus_pipeline, "attach", lambda df, id_col, text_col, found: (
+        looked_up.append(found.count()), real(df, id_col, text_col, found))[1])
+    texts = {i: " ".join(f"{min(i, 8)}w{j}" for j in range(30)) for i in range(10)}
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs(spark, texts), "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(9)) and looked_up == [1]
