@@ -87,6 +87,8 @@ def _pairs(group: np.ndarray, since: np.ndarray, at: np.ndarray, spd: np.ndarray
 
 def _links(rows: np.ndarray) -> pa.RecordBatch:
     """Links to the reports of whole stretches, see :func:`_linked_reports`."""
+    # Copies of a report lie side by side; one stays.
+    rows = rows[:, np.append(True, (np.diff(rows[[0, 1, 2, 3, 4, 5, 7]]) != 0).any(0))]
     _, xway, direction, stretch, time, at, spd, seq = rows
     group = np.cumsum((np.diff(rows[:4], prepend=rows[:4, :1]) != 0).any(0))
     since = time - stretch * STRETCH_S + MAX_STEP_S
@@ -128,7 +130,7 @@ def _linked_reports(reports: DataFrame) -> DataFrame:
     before the stretch, and ``hops``, the links up to there.  ``near_end`` tells
     whether a report of the next stretch may link to it."""
     group = [*TRAJECTORY_KEY, "stretch"]
-    return (_in_stretches(reports).repartition(*group).sortWithinPartitions(*group, "time", "at")
+    return (_in_stretches(reports).repartition(*group).sortWithinPartitions(*group, "time", "at", "seq")
             .mapInArrow(_links_in_task, LINK))
 
 
@@ -136,8 +138,8 @@ def track_links(reports: DataFrame) -> DataFrame:
     """Each report and the next one of its track: ``xway, dir`` and the structs
     ``a`` and ``b`` with ``seq, time, pos``.
 
-    ``reports`` must be distinct in ``seq``.  Of all pairs that fit, those with
-    the smallest difference in speed come first, then the shortest in time, then
+    Reports that are equal in ``seq`` must be copies, and count once.  Of all pairs
+    that fit, those with the smallest difference in speed come first, then the shortest in time, then
     the smallest ``seq``.  A pair is a link if it is the first one for both of
     its reports.
     """

@@ -273,7 +273,7 @@ def segment_speed_profile(spark: SparkSession, tables: str) -> DataFrame:
 def traffic_flow_density(spark: SparkSession, tables: str) -> DataFrame:
     """Flow, density and mean speed per segment and 5-minute window, from how
     vehicles move between reports."""
-    return flow_and_density(track_links(_distinct_reports(spark, tables, "traffic_flow")))
+    return flow_and_density(track_links(read_reports(spark, tables)))
 
 
 def traffic_jams(spark: SparkSession, tables: str) -> DataFrame:

@@ -48,6 +48,12 @@ def test_time_under_a_busy_id_adds_up(spark):
     assert sum(r.vehicle_s for r in cells.collect()) == pytest.approx(150 * 29 * 30)
 
 
+def test_copies_of_a_report_count_once(spark):
+    reports = reports_df(spark, drive(60, 0, 5000, 60))
+    links = track_links(reports.union(reports).union(reports.where("seq % 7 = 0")))
+    assert sorted(links.collect()) == sorted(track_links(reports).collect()) and links.count() == 59
+
+
 def test_no_reports(spark):
     none = reports_df(spark, [])
     assert shared_id_tracks(none).count() == 0
