@@ -1,10 +1,8 @@
 """State of streaming section control.
 
 One state serves all zones and the many vehicles of a group, so a batch takes a few
-calls for each group, not for each of millions of vehicles.  New reports are
-appended to lists, packed, one list for each stretch of event time.  A list is read
-when the watermark reaches its reports, and no other then, so a batch costs what
-comes in and what falls due, however late reports may be.
+calls for each group, not for each of millions of vehicles.  Reports wait, packed,
+until the watermark reaches them; see :mod:`roadsense.streaming.packed`.
 
 Reports still to come have event times above the watermark, in whole seconds, and
 one that ties with an earlier report arrives after it.  So once the watermark
@@ -22,12 +20,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql.streaming import StatefulProcessor
 
 from roadsense.functions.columns import MPH_PER_METRE_PER_SECOND
-
-#: Lists of waiting reports.  Stretches of event time take them in turn.
-LISTS = 8
+from roadsense.streaming.packed import WaitingReports
 
 #: Stands for a missing part of a key.
 NO_KEY = -2**40
@@ -38,56 +33,18 @@ OPEN = (f"visits array<struct<vid:bigint,xway:bigint,dir:bigint,{ZONE},entry_seg
         "entry_pos:double,exit_time:int,exit_pos:double,last:int>>")
 
 
-class SectionControl(StatefulProcessor):
+class SectionControl(WaitingReports):
     """Reports have ``vid, xway, dir, time, tie, seg, pos`` and ``zones``, the zones
-    that they lie in as JSON, or null.  ``stretch_s`` is the length of a stretch."""
+    that they lie in as JSON, or null."""
 
-    def __init__(self, offset_s: int, stretch_s: int):
-        self.offset_s, self.stretch_s = offset_s, stretch_s
+    AHEAD_S = 1
 
     def init(self, handle) -> None:
-        self.handle = handle
-        self.waiting = [handle.getListState(f"waiting{i}", "reports binary") for i in range(LISTS)]
+        super().init(handle)
         self.open = handle.getValueState("open", OPEN)
 
-    def _wake(self, time: int) -> None:
-        """Set a timer for when a report of this time falls due.  Timers go off
-        once the watermark exceeds them."""
-        self.handle.registerTimer((self.offset_s + time - 1) * 1000 - 1)
-
-    def handleInputRows(self, key, rows, timerValues):
-        watermark = timerValues.getCurrentWatermarkInMs()
-        new = pd.concat([r[[*KEY, "time", "tie", "seg", "pos", "zones"]] for r in rows], ignore_index=True)
-        # What is at or below the watermark comes too late.
-        new = new[(self.offset_s + new["time"].astype("int64")) * 1000 > watermark]
-        for stretch, part in new.groupby(new["time"] // self.stretch_s):
-            self.waiting[stretch % LISTS].appendList([(_packed(_table(part)),)])
-            self._wake(int(part["time"].min()))
-        return iter(())  # timers that are due go off after the rows
-
-    def _due(self, stretch: int, ready: int) -> pa.Table | None:
-        """Take the reports of a stretch up to the time ``ready`` from its list,
-        sorted by vehicle and time."""
-        held = self.waiting[stretch % LISTS]
-        parts = [pa.ipc.open_stream(bytes(r[0])).read_all() for r in held.get()]
-        if not parts:
-            return None
-        rows = pa.concat_tables(parts)
-        time = rows["time"].to_numpy()
-        due = (time <= ready) & (time // self.stretch_s == stretch)
-        if not due.any():
-            return None
-        # The list may also hold a later stretch whose turn it is.
-        if due.all():
-            held.clear()
-        else:
-            held.put([(_packed(rows.filter(pa.array(~due))),)])
-            self._wake(int(time[~due].min()))
-        return rows.filter(pa.array(due)).sort_by([(c, "ascending") for c in (*KEY, "time", "tie")])
-
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        ready = timerValues.getCurrentWatermarkInMs() // 1000 + 1 - self.offset_s
-        stretch = ((expiredTimerInfo.getExpiryTimeInMs() + 1) // 1000 + 1 - self.offset_s) // self.stretch_s
+        stretch, ready = self._falling_due(timerValues, expiredTimerInfo)
         before = self.open.get() if self.open.exists() else None
         visits: dict[tuple, dict[int, list]] = {}
         for v in before[0] if before else ():
@@ -95,6 +52,7 @@ class SectionControl(StatefulProcessor):
         alerts: list[tuple] = []
         while True:
             if (rows := self._due(stretch, ready)) is not None:
+                rows = rows.sort_by([(c, "ascending") for c in (*KEY, "time", "tie")])
                 for vehicle, report in _telling(rows, visits):
                     alerts += _passed(vehicle, visits.setdefault(vehicle, {}), report)
             # No report before this time is still to be taken.
@@ -117,9 +75,6 @@ class SectionControl(StatefulProcessor):
             yield pd.DataFrame(alerts, columns=["zone_id", "time1", "time2", *KEY, "avg_spd"]).astype(
                 {c: "Int32" for c in KEY})
 
-    def close(self) -> None:
-        pass
-
 
 def _table(rows: pd.DataFrame) -> pa.Table:
     tie = pa.string() if rows["tie"].dtype == object else None
@@ -128,13 +83,6 @@ def _table(rows: pd.DataFrame) -> pa.Table:
     return pa.table({c: pa.array(rows[c], kind, from_pandas=True) for c, kind in kinds.items()})
 
 
-def _packed(rows: pa.Table) -> bytes:
-    out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_table(rows)
-    return out.getvalue().to_pybytes()
-
-
 @lru_cache(4096)
 def _zones(text: str) -> dict[int, tuple]:
     """Zones by number, each with its segments, limit and gap."""
